@@ -1,0 +1,34 @@
+"""Dense positions within very large groups, without sending a group to one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def dense_positions(df: DataFrame, group_cols: Sequence[str], order_col: str, name: str = "pos", chunk: int = 1 << 20) -> DataFrame:
+    """Add ``name``: 0-based rank of each row within its group by ``order_col``.
+
+    ``order_col`` is an integer that is unique within a group (for example a token's
+    position before filtering). Rows are cut into chunks of ``chunk`` consecutive
+    ``order_col`` values; each chunk is numbered on its own, and a running sum over the
+    small per-chunk count table supplies the offsets. A group with a third of all rows
+    is therefore spread over many tasks instead of one.
+    """
+    keyed = df.withColumn("__chunk", F.floor(F.col(order_col) / F.lit(chunk)).cast("long"))
+    parts = [*group_cols, "__chunk"]
+    local = keyed.withColumn(
+        "__local", F.row_number().over(Window.partitionBy(*parts).orderBy(F.col(order_col))) - 1
+    )
+    sizes = keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.withColumn(
+        "__offset",
+        F.sum("__n").over(Window.partitionBy(*group_cols).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)),
+    ).select(*parts, F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"))
+    return (
+        local.join(offsets, parts)
+        .withColumn(name, (F.col("__local") + F.col("__offset")).cast("int"))
+        .drop("__chunk", "__local", "__offset")
+    )

@@ -1,0 +1,64 @@
+"""Heavy-hitter sketch: approximate top-k frequencies in bounded memory.
+
+Each task keeps a Misra-Gries summary of at most ``k`` counters over its tokens; the
+summaries (k rows per task) are merged by a shuffle on the token and pruned once
+more. Every estimate lies in [true - W / (k + 1), true], where W is the number of
+occurrences, so ``k >= 1 / eps`` bounds the error by ``eps * W``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _summaries(k: int):
+    """Per-task Misra-Gries summary. Self-contained, so executors need only pandas."""
+
+    def _prune(counts: dict[str, int], k: int) -> dict[str, int]:
+        # Subtract the (k+1)-th largest count and drop counters that reach zero.
+        if len(counts) <= k:
+            return counts
+        cut = sorted(counts.values(), reverse=True)[k]
+        return {t: c - cut for t, c in counts.items() if c > cut}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[str, int] = {}
+        for b in batches:
+            for t, c in b["token"].value_counts(sort=False).items():
+                counts[t] = counts.get(t, 0) + int(c)
+            if len(counts) > 4 * k:
+                counts = _prune(counts, k)
+        counts = _prune(counts, k)
+        yield pd.DataFrame({"token": pd.Series(list(counts.keys()), dtype="object"), "n": pd.Series(list(counts.values()), dtype="int64")})
+
+    return run
+
+
+def heavy_hitters(tokens: DataFrame, col: str, k: int) -> DataFrame:
+    """Misra-Gries counters of ``col`` (at most ``k`` rows): token, n (an underestimate
+    by at most W / (k + 1))."""
+    summaries = tokens.select(F.col(col).alias("token")).mapInPandas(_summaries(k), "token string, n long")
+    merged = summaries.groupBy("token").agg(F.sum("n").alias("n"))
+    # Prune the merged summary: subtract its (k+1)-th largest count.
+    kth = merged.select(F.col("n")).orderBy(F.col("n").desc()).limit(k + 1)
+    cut = kth.agg(F.when(F.count(F.lit(1)) > k, F.min("n")).otherwise(F.lit(0)).alias("c")).select("c").scalar()
+    return merged.select("token", (F.col("n") - cut).alias("n")).where(F.col("n") > 0)
+
+
+def approx_top(tokens: DataFrame, col: str, n: int, eps: float) -> DataFrame:
+    """Approximate top-``n`` by frequency with per-count error at most ``eps`` * W.
+
+    Columns: rk int, word string, n bigint; ties by word.
+    """
+    k = max(int(10.0 / eps), 4 * n)
+    hh = heavy_hitters(tokens, col, k)
+    top = hh.orderBy(F.col("n").desc(), F.col("token").asc()).limit(n)
+    return top.select(
+        F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("token").asc())).cast("int").alias("rk"),
+        F.col("token").alias("word"),
+        F.col("n").cast("bigint").alias("n"),
+    )

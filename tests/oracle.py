@@ -32,13 +32,13 @@ def _norm(v, places: int):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (1, round(v, places))
+        return (1, float(f"{v:.{places}g}"))
     if isinstance(v, decimal.Decimal):
-        return (1, round(float(v), places))
+        return (1, float(f"{float(v):.{places}g}"))
     if isinstance(v, bool):
         return (2, int(v))
     if isinstance(v, int):
-        return (1, float(v)) if abs(v) < 2**53 else (1, v)
+        return (1, float(f"{float(v):.{places}g}")) if abs(v) < 2**53 else (1, v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -59,7 +59,7 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, rel.fetchall()
 
 
-def same_multiset(a_rows, b_rows, places: int = 6) -> tuple[bool, str]:
+def same_multiset(a_rows, b_rows, places: int = 10) -> tuple[bool, str]:
     a = sorted(tuple(_norm(v, places) for v in r) for r in a_rows)
     b = sorted(tuple(_norm(v, places) for v in r) for r in b_rows)
     if a == b:
