@@ -59,22 +59,33 @@ def fit_lda(
     passes: int = 15,
     seed: int = 42,
     keep_n: int = 100_000,
+    restarts: int = 5,
 ) -> TopicModel:
-    """Fit LDA with symmetric priors; every iteration sees the whole corpus."""
+    """Fit LDA with symmetric priors; every iteration sees the whole corpus.
+
+    Variational LDA easily settles in a local optimum that merges two topics, so
+    ``restarts`` seeded fits (``seed``, ``seed + 1``, ...) are made and the one with the
+    highest training log-likelihood is kept.
+    """
     features, vocab = lda_features(docs, stop_words, lemmas, exceptions, keep_n)
     features = features.persist()
-    lda = LDA(
-        k=k,
-        maxIter=passes,
-        seed=seed,
-        optimizer="online",
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        featuresCol="features",
-    )
-    model = lda.fit(features)
-    return TopicModel(model, vocab, features)
+    best = None
+    for i in range(max(restarts, 1)):
+        lda = LDA(
+            k=k,
+            maxIter=passes,
+            seed=seed + i,
+            optimizer="online",
+            subsamplingRate=1.0,
+            learningOffset=1.0,
+            optimizeDocConcentration=False,
+            featuresCol="features",
+        )
+        model = lda.fit(features)
+        score = model.logLikelihood(features)
+        if best is None or score > best[0]:
+            best = (score, model)
+    return TopicModel(best[1], vocab, features)
 
 
 def lda_topics(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exceptions: DataFrame, terms: int = 10, **kw) -> DataFrame:
