@@ -13,7 +13,7 @@ CATEGORY_FILE = r"^([^_/]+)_category_id\.json$"
 
 def base_name(path: Column) -> Column:
     """Text after the last slash of a path."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def file_kind(path: Column) -> Column:
@@ -24,7 +24,7 @@ def file_kind(path: Column) -> Column:
 
 def country_of(path: Column) -> Column:
     """Base-name text before the first underscore."""
-    return F.regexp_extract(base_name(path), r"^([^_]*)", 1)
+    return F.substring_index(base_name(path), "_", 1)
 
 
 def is_trending_file(path: Column) -> Column:
