@@ -91,15 +91,17 @@ def list_files(spark: SparkSession, landing_dir: str, base: str | None = None) -
 
 
 def read_article_csv(spark: SparkSession, paths: str | list[str], base: str | None = None) -> DataFrame:
-    """Exported article CSVs read by header: export_file, line_no (1-based data line in
-    file order) and the seven article fields as text.
+    """Exported article CSVs read by header names: export_file, line_no (1-based data
+    line in file order) and the seven article fields as text (NULL when a file lacks
+    one; other columns are ignored).
 
     With ``multiLine`` each file is read whole by one task in file order, so numbering
     the rows of a file by their read position gives the line number.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in ARTICLE_CSV_COLUMNS])
-    df = _restore_empty(_csv(spark).schema(schema).option("enforceSchema", False).csv(paths), ARTICLE_CSV_COLUMNS)
-    df = df.withColumn("export_file", _relative(F.col("_metadata.file_path"), base)).withColumn("__pos", F.monotonically_increasing_id())
+    raw = _csv(spark).option("inferSchema", False).csv(paths)
+    fields = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in ARTICLE_CSV_COLUMNS]
+    df = _restore_empty(raw.select(*fields, F.col("_metadata.file_path").alias("__file")), ARTICLE_CSV_COLUMNS)
+    df = df.withColumn("export_file", _relative(F.col("__file"), base)).withColumn("__pos", F.monotonically_increasing_id())
     w = Window.partitionBy("export_file").orderBy("__pos")
     return df.select("export_file", F.row_number().over(w).cast("bigint").alias("line_no"), *ARTICLE_CSV_COLUMNS)
 
