@@ -39,7 +39,7 @@ def run_trending_job(
     n_duplicates = duplicates.count()
     check = T.cleaned_row_count_check(clean, expected_rows).first().asDict()
     log.info("trending clean removed %d duplicate rows; row-count check %s", n_duplicates, check)
-    ranked = _write(T.daily_rank(clean, category_files, year=year), f"{out_dir}/ranked")
+    ranked = _write(T.daily_rank(clean, category_files, year=year, spread=True), f"{out_dir}/ranked")
     winners = _write(T.daily_winners(ranked), f"{out_dir}/winners")
     best = _write(T.country_best(winners, year), f"{out_dir}/country_best")
     return {

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contentlake.functions import blank_or_null, plain_number_to_long, rounded_percent, strict_date_prefix, truncated_percent
-from contentlake.operators.ranking import first_per_group, number_rows, top_k, top_n_per_group
+from contentlake.operators.ranking import first_per_group, number_rows, number_rows_spread, top_k, top_n_per_group
 from contentlake.session import bounded_broadcast
 from contentlake.sources.landed import country_of, is_category_file, is_trending_file
 
@@ -171,10 +171,16 @@ def drop_mangled_ids(enriched: DataFrame) -> DataFrame:
     return enriched.where(~F.coalesce(mangled_id(F.col("video_id")), F.lit(False)))
 
 
+# Columns that settle ties between duplicates with equal counts, so that the surviving
+# row depends on the data only (the row id comes last, for exact repeats).
+TIE_BREAK = ["title", "channeltitle", "channelid", "publishedat", "categoryid", "category_title"]
+
+
 def best_row_order() -> list[Column]:
     """Which duplicate of a (video, country, day) stays: most views, likes, comments,
-    dislikes, NULLs last; the row id settles full ties reproducibly."""
-    return [F.col(m).desc_nulls_last() for m in ["view_count", "likes", "comment_count", "dislikes"]] + [F.col("ideas").asc()]
+    dislikes, NULLs last; remaining ties by the row's text and dates, then row id."""
+    counts = [F.col(m).desc_nulls_last() for m in ["view_count", "likes", "comment_count", "dislikes"]]
+    return counts + [F.col(c).asc_nulls_last() for c in TIE_BREAK] + [F.col("ideas").asc()]
 
 
 def prepared_for_dedup(enriched: DataFrame) -> DataFrame:
@@ -341,12 +347,18 @@ def daily_rank(
     year: int = 2024,
     excluded_titles: tuple[str, ...] = ("MUSIC", "ENTERTAINMENT"),
     excluded_ids: tuple[int, ...] = (10, 24),
+    spread: bool = False,
 ) -> DataFrame:
     """Rank one year's rows per country and day by views, video id.
 
     Titles missing from the row are back-filled from the category lookup; untitled
     rows and excluded categories (by upper-cased title or by id) are dropped first. A
     NULL category id makes the exclusion test unknown, which drops the row.
+
+    With ``spread`` every rank is computed by :func:`number_rows_spread`, which splits a
+    hot country-day over many tasks; use it to materialise the full ranking. Without it
+    the ranking is a plain window, which Spark turns into a partial top-n when only the
+    first ranks are kept (winners, top ten).
     """
     lookup = bounded_broadcast(
         category_map(category_files).withColumnRenamed("category_title", "map_title"), CATEGORY_LOOKUP_MAX_ROWS
@@ -361,7 +373,9 @@ def daily_rank(
         F.col("publishedat").alias("pub_dt"),
         "video_id", "title", "channeltitle", "categoryid", "cat_title", "view_count", "likes", "comment_count",
     )
-    ranked = number_rows(kept, ["country", "day_dt"], [F.col("view_count").desc_nulls_last(), F.col("video_id").asc_nulls_last()])
+    order = [F.col("view_count").desc_nulls_last(), F.col("video_id").asc_nulls_last()]
+    number = number_rows_spread if spread else number_rows
+    ranked = number(kept, ["country", "day_dt"], order)
     return ranked.withColumn("rk", F.col("rk").cast("int")).select(*RANKED_COLUMNS)
 
 

@@ -77,7 +77,9 @@ clean AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY video_id, country, trending_date
-      ORDER BY view_count DESC NULLS LAST, likes DESC NULLS LAST, comment_count DESC NULLS LAST, dislikes DESC NULLS LAST) AS rn
+      ORDER BY view_count DESC NULLS LAST, likes DESC NULLS LAST, comment_count DESC NULLS LAST, dislikes DESC NULLS LAST,
+               title ASC NULLS LAST, channeltitle ASC NULLS LAST, channelid ASC NULLS LAST, publishedat ASC NULLS LAST,
+               categoryid ASC NULLS LAST, category_title ASC NULLS LAST) AS rn
     FROM prepared)
   WHERE rn = 1
 ),

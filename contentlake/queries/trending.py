@@ -123,7 +123,7 @@ def views_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return _ranked(spark, folder)
+    return T.daily_rank(_clean(spark, folder), _cats(spark, folder), spread=True)
 
 
 def daily_winners(spark: SparkSession, folder: str) -> DataFrame:
