@@ -27,8 +27,11 @@ def dense_positions(df: DataFrame, group_cols: Sequence[str], order_col: str, na
         "__offset",
         F.sum("__n").over(Window.partitionBy(*group_cols).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)),
     ).select(*parts, F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"))
+    # A merge join reuses the window's partitioning on (group, chunk): only the small
+    # offset table moves, and the size estimate of the exploded side cannot make the
+    # planner broadcast it.
     return (
-        local.join(offsets, parts)
+        local.join(offsets.hint("merge"), parts)
         .withColumn(name, (F.col("__local") + F.col("__offset")).cast("int"))
         .drop("__chunk", "__local", "__offset")
     )

@@ -12,8 +12,9 @@ Scale notes
   aggregates with partial aggregation, so a very common token costs one row per task.
 * Stop words, lemmas and the TF-IDF vocabulary are joined as broadcasts whose size is
   checked against a bound derived from the fixed lexicon tables or the vocabulary size.
-* Token positions after filtering use :func:`dense_positions`, so one enormous document
-  is numbered by many tasks.
+* A document is one row, so its tokens are exploded in one task; kept-token positions
+  are numbered where the document already is (no shuffle). Word-pair adjacency uses
+  :func:`dense_positions`, which spreads a huge document's numbering over many tasks.
 """
 
 from __future__ import annotations
@@ -235,9 +236,16 @@ def clean_token_stream(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame
 
 
 def clean_tokens(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exceptions: DataFrame, min_len: int = 1) -> DataFrame:
-    """Cleaned, lemmatised tokens per document in order: path, pos, token."""
+    """Cleaned, lemmatised tokens per document in order: path, pos, token.
+
+    A document is one row whose tokens are exploded in one task, and the lookups are
+    broadcast joins, so the stream stays partitioned as the documents are; numbering
+    per path then needs no shuffle. For token streams not partitioned by document,
+    :func:`dense_positions` numbers huge documents across many tasks.
+    """
     stream = clean_token_stream(docs, stop_words, lemmas, exceptions, min_len)
-    return dense_positions(stream, ["path"], "orig", "pos").select("path", "pos", "token")
+    pos = F.row_number().over(Window.partitionBy("path").orderBy("orig")) - 1
+    return stream.select("path", pos.cast("int").alias("pos"), "token")
 
 
 def top_clean_words(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exceptions: DataFrame, n: int = 20) -> DataFrame:
@@ -259,6 +267,23 @@ def corpus_head_tokens(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame
 # -------------------------------------------------------------------- topic features
 
 
+def _doc_token_counts(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Occurrences of each clean token (min length 3) per document: path, token, n."""
+    stream = clean_token_stream(docs, stop_words, lemmas, exceptions, 3)
+    return stream.groupBy("path", "token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _dictionary_from_counts(counts: DataFrame, docs: DataFrame, no_below: int, no_above: float, keep_n: int) -> DataFrame:
+    df = counts.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    n_docs = docs.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    kept = df.where((F.col("df") >= no_below) & (F.col("df") <= F.floor(n_docs.cast("double") * F.lit(no_above))))
+    kept = kept.orderBy(F.col("df").desc(), F.col("token").asc()).limit(keep_n)
+    # At most keep_n rows reach this single ordered numbering.
+    return kept.select(
+        (F.row_number().over(Window.orderBy(F.col("token").asc())) - 1).cast("int").alias("token_id"), "token", F.col("df").cast("bigint")
+    )
+
+
 def corpus_dictionary(
     docs: DataFrame,
     stop_words: DataFrame,
@@ -271,25 +296,29 @@ def corpus_dictionary(
     """Topic-model vocabulary: clean tokens (min length 3) with document frequency
     ``no_below <= df <= floor(no_above * N)``, at most ``keep_n`` by df; ids in token
     order. N counts every document, empty ones included."""
-    stream = clean_token_stream(docs, stop_words, lemmas, exceptions, 3)
-    df = stream.select("path", "token").distinct().groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    kept = df.where((F.col("df") >= no_below) & (F.col("df") <= F.floor(n_docs.cast("double") * F.lit(no_above))))
-    kept = kept.orderBy(F.col("df").desc(), F.col("token").asc()).limit(keep_n)
-    # At most keep_n rows reach this single ordered numbering.
-    return kept.select(
-        (F.row_number().over(Window.orderBy(F.col("token").asc())) - 1).cast("int").alias("token_id"), "token", F.col("df").cast("bigint")
-    )
+    counts = _doc_token_counts(docs, stop_words, lemmas, exceptions)
+    return _dictionary_from_counts(counts, docs, no_below, no_above, keep_n)
 
 
-def bag_of_words(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exceptions: DataFrame, dictionary: DataFrame | None = None, keep_n: int = 100_000) -> DataFrame:
-    """Per-document counts of dictionary tokens: path, token_id, token, n."""
-    if dictionary is None:
-        dictionary = corpus_dictionary(docs, stop_words, lemmas, exceptions, keep_n=keep_n)
-    stream = clean_token_stream(docs, stop_words, lemmas, exceptions, 3)
-    counts = stream.groupBy("path", "token").agg(F.count(F.lit(1)).alias("n"))
-    dict_side = bounded_broadcast(dictionary.select("token_id", "token"), keep_n)
-    return counts.join(dict_side, "token").select("path", "token_id", "token", F.col("n").cast("bigint"))
+def bag_of_words(
+    docs: DataFrame,
+    stop_words: DataFrame,
+    lemmas: DataFrame,
+    exceptions: DataFrame,
+    no_below: int = 3,
+    no_above: float = 0.5,
+    keep_n: int = 100_000,
+) -> DataFrame:
+    """Per-document counts of dictionary tokens: path, token_id, token, n.
+
+    The per-document counts are computed once and also give the document frequencies
+    of the dictionary; the dictionary has at most ``keep_n`` rows, so it is broadcast.
+    """
+    counts = _doc_token_counts(docs, stop_words, lemmas, exceptions)
+    dictionary = _dictionary_from_counts(counts, docs, no_below, no_above, keep_n)
+    return counts.join(F.broadcast(dictionary.select("token_id", "token")), "token").select(
+        "path", "token_id", "token", F.col("n").cast("bigint")
+    )
 
 
 # ---------------------------------------------------------------------------- TF-IDF

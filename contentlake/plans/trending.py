@@ -517,6 +517,10 @@ EXACT_BELOW = 100
 def distinct_videos_approx(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct videos per (country, month), exact for small counts.
 
+    The dedup step keeps a row for every (video, country, day) key, so rows before it
+    (after titles are filled and mangled ids deleted) give the same answer without its
+    sort; callers may pass either.
+
     A HyperLogLog++ sketch (bounded memory, partial on the map side) estimates every
     pair; pairs whose estimate is small are recounted exactly over their own rows,
     which are few by construction. The set of pairs is exact.

@@ -115,7 +115,7 @@ def top_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_videos_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return T.distinct_videos_approx(_clean(spark, folder))
+    return T.distinct_videos_approx(T.prepared_for_dedup(_enriched(spark, folder)))
 
 
 def views_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
