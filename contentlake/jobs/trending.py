@@ -12,9 +12,22 @@ from contentlake.plans import trending as T
 log = logging.getLogger(__name__)
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+class _Sink:
+    """Writes each table as Parquet under a folder, or as a catalog table."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, database: str | None):
+        self.spark, self.out_dir, self.database = spark, out_dir, database
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        if self.database:
+            table = f"`{self.database}`.`{name}`"
+            df.write.mode("overwrite").saveAsTable(table)
+            return self.spark.table(table)
+        path = f"{self.out_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def run_trending_job(
@@ -24,24 +37,27 @@ def run_trending_job(
     out_dir: str,
     expected_rows: int = 2_597_494,
     year: int = 2024,
+    database: str | None = None,
 ) -> dict:
-    """Run the trending workload and write its tables under ``out_dir``.
+    """Run the trending workload and write its tables under ``out_dir`` (Parquet), or
+    into catalog ``database`` when given (created if missing).
 
-    ``trending_rows`` are stored landed lines with ``line_id``. Tables (Parquet, each
-    replacing the previous run's): ``raw`` (untyped lines), ``enriched``,
-    ``duplicates`` (row ids the dedup removes), ``clean``, ``ranked``, ``winners`` and
-    ``country_best``. Returns the counts and the row-count check.
+    ``trending_rows`` are stored landed lines with ``line_id``. Tables, each replacing
+    the previous run's: ``raw`` (untyped lines, never over the typed table),
+    ``enriched``, ``duplicates`` (row ids the dedup removes), ``clean``, ``ranked``,
+    ``winners`` and ``country_best``. Returns the counts and the row-count check.
     """
-    raw = _write(T.trending_raw_landing(trending_rows), f"{out_dir}/raw")
-    enriched = _write(T.trending_ingest(trending_rows, category_files), f"{out_dir}/enriched")
-    duplicates = _write(T.duplicate_losers(enriched).select("ideas"), f"{out_dir}/duplicates")
-    clean = _write(T.trending_clean(enriched), f"{out_dir}/clean")
+    sink = _Sink(spark, out_dir, database)
+    raw = sink.write(T.trending_raw_landing(trending_rows), "raw")
+    enriched = sink.write(T.trending_ingest(trending_rows, category_files), "enriched")
+    duplicates = sink.write(T.duplicate_losers(enriched).select("ideas"), "duplicates")
+    clean = sink.write(T.trending_clean(enriched), "clean")
     n_duplicates = duplicates.count()
     check = T.cleaned_row_count_check(clean, expected_rows).first().asDict()
     log.info("trending clean removed %d duplicate rows; row-count check %s", n_duplicates, check)
-    ranked = _write(T.daily_rank(clean, category_files, year=year, spread=True), f"{out_dir}/ranked")
-    winners = _write(T.daily_winners(ranked), f"{out_dir}/winners")
-    best = _write(T.country_best(winners, year), f"{out_dir}/country_best")
+    ranked = sink.write(T.daily_rank(clean, category_files, year=year, spread=True), "ranked")
+    winners = sink.write(T.daily_winners(ranked), "winners")
+    best = sink.write(T.country_best(winners, year), "country_best")
     return {
         "raw_rows": raw.count(),
         "enriched_rows": enriched.count(),

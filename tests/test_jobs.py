@@ -53,3 +53,12 @@ def test_corpus_models_job(spark, data_root, scratch_dir):
 
     assert LocalLDAModel.load(f"{out}/lda_model").vocabSize() == report["dictionary_size"]
     assert len(KMeansModel.load(f"{out}/kmeans_model").clusterCenters()) == 5
+
+
+def test_trending_job_into_catalog(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = read_with_line_id(spark, os.path.join(folder, "trending_rows.parquet"))
+    cats = read_table(spark, folder, "category_files")
+    report = run_trending_job(spark, rows, cats, scratch_dir, database="trending_test")
+    assert spark.table("trending_test.winners").count() == report["winners"]
+    assert spark.table("trending_test.raw").count() == report["raw_rows"]

@@ -98,3 +98,13 @@ def test_weekday_matrix_keeps_all_weekdays(spark):
     out = N.weekday_source_matrix(N.clean_articles(exports(spark, rows))).collect()
     got = {r["day_of_week"]: r["n_articles"] for r in out}
     assert len(out) == 7 and got["Monday"] == 1 and all(got[d] is None for d in N.WEEKDAYS[1:])
+
+
+def test_select_articles_by_search_text_or_feed(spark):
+    body = {"articles": [{"title": "Big Haul", "url": "u1", "description": "x"}, {"title": "Other", "url": "u2", "description": "about hauls"}, {"title": "None", "url": "u3"}]}
+    rows = [(1, dt.datetime(2025, 5, 1), "general", "us", "en", None, json.dumps(body)), (2, dt.datetime(2025, 5, 2), "sports", "gb", "en", None, json.dumps(body)), (3, dt.datetime(2025, 5, 3), "general", "us", "fr", None, json.dumps(body))]
+    art = N.feed_articles(spark.createDataFrame(rows, "response_id long, requested_at timestamp, category string, country string, language string, query string, body string"))
+    hits = sorted((r["response_id"], r["url"]) for r in N.select_articles(art, query="  HAUL ").collect())
+    assert hits == [(1, "u1"), (1, "u2"), (2, "u1"), (2, "u2")]
+    feed = sorted((r["response_id"], r["url"]) for r in N.select_articles(art, category="general", country="us", query=" ").collect())
+    assert feed == [(1, "u1"), (1, "u2"), (1, "u3")]
