@@ -218,9 +218,11 @@ def weekday_source_matrix(clean: DataFrame) -> DataFrame:
     dated = clean.where(F.col("published_date").isNotNull()).select(
         F.date_format(utc_date(F.col("published_date")), "EEEE").alias("day_of_week"), "source"
     )
+    # One aggregate over the articles; totals and the source list come from its small
+    # (weekdays x sources) result.
     counts = dated.groupBy("day_of_week", "source").agg(F.count(F.lit(1)).alias("n"))
-    day_totals = dated.groupBy("day_of_week").agg(F.count(F.lit(1)).alias("day_n"))
-    grid = dated.select("source").distinct().select(F.explode(F.array(*[F.lit(d) for d in WEEKDAYS])).alias("day_of_week"), "source")
+    day_totals = counts.groupBy("day_of_week").agg(F.sum("n").alias("day_n"))
+    grid = counts.select("source").distinct().select(F.explode(F.array(*[F.lit(d) for d in WEEKDAYS])).alias("day_of_week"), "source")
     return (
         grid.join(counts, ["day_of_week", "source"], "left")
         .join(day_totals, "day_of_week", "left")
