@@ -13,8 +13,8 @@ Scale notes
 * Stop words, lemmas and the TF-IDF vocabulary are joined as broadcasts whose size is
   checked against a bound derived from the fixed lexicon tables or the vocabulary size.
 * A document is one row, so its tokens are exploded in one task; kept-token positions
-  are numbered where the document already is (no shuffle). Word-pair adjacency uses
-  :func:`dense_positions`, which spreads a huge document's numbering over many tasks.
+  are numbered where the document already is (no shuffle), and word-cloud pairs are
+  formed inside each document's token array.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlake.functions.text import clean_token, is_letters, raw_tokens
-from contentlake.operators.positions import dense_positions
 from contentlake.operators.ranking import top_k
 from contentlake.operators.sketches import approx_top
 from contentlake.operators.stats import box_summary, gaussian_kde, histogram, share_within
@@ -379,6 +378,11 @@ def _dunning_llr(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
     return F.lit(-2.0) * (ll(c12, c1, p) + ll(c2 - c12, n - c1, p) - ll(c12, c1, p1) - ll(c2 - c12, n - c1, p2))
 
 
+# Stop lists are collected into an ``isin`` set (a hash set in generated code) only up to
+# this size; larger lists are removed with a broadcast anti join instead.
+STOP_SET_MAX = 100_000
+
+
 def word_cloud_weights(
     texts: DataFrame,
     key_cols: list[str],
@@ -397,52 +401,77 @@ def word_cloud_weights(
     from its two words. The ``max_words`` heaviest entries are returned with
     weight = n / max n.
     Columns: rk int, term string, kind string ('word' or 'pair'), n bigint, weight double.
+
+    Kept words and adjacent pairs are formed inside each text's token array (no
+    per-text shuffle); every later step is a partial aggregate or a join of
+    vocabulary-sized tables.
     """
-    stops = bounded_broadcast(stop_words.select(F.lower(F.col("word")).alias("key")).distinct(), LEXICON_MAX_ROWS)
+    stops_df = stop_words.select(F.lower(F.col("word")).alias("key")).distinct()
     raw = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(CLOUD_TOKEN), 0)
     arr = F.transform(raw, lambda t: F.regexp_replace(t, r"'[sS]$", ""))
-    toks = texts.select(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in key_cols]).alias("doc"), F.posexplode(arr).alias("orig", "tok"))
-    toks = toks.where(~F.col("tok").rlike(r"^\p{N}+$") & (F.col("tok") != "")).withColumn("key", F.lower("tok"))
-    toks = toks.join(stops, "key", "left_anti")
+
+    def kept_if(t: Column) -> Column:
+        return (t != F.lit("")) & ~t.rlike(r"^\p{N}+$")
+
+    if stops_df.limit(STOP_SET_MAX + 1).count() <= STOP_SET_MAX:
+        stops = [r[0] for r in stops_df.collect()]
+        kept = texts.select(F.filter(arr, lambda t: kept_if(t) & ~F.lower(t).isin(stops)).alias("toks"))
+    else:
+        # Large stop list: explode, anti join, and rebuild each text's array in order.
+        ex = texts.select(*key_cols, F.posexplode(F.filter(arr, kept_if)).alias("pos", "tok"))
+        ex = ex.withColumn("key", F.lower("tok")).join(stops_df, "key", "left_anti")
+        kept = ex.groupBy(*key_cols).agg(F.array_sort(F.collect_list(F.struct("pos", "tok"))).alias("s")).select(
+            F.transform("s", lambda x: x["tok"]).alias("toks")
+        )
     # Case merge: the most frequent spelling represents its lower-case key.
-    spell = toks.groupBy("key", "tok").agg(F.count(F.lit(1)).alias("c"))
+    spell = kept.select(F.explode("toks").alias("tok")).groupBy(F.lower("tok").alias("key"), "tok").agg(F.count(F.lit(1)).alias("c"))
     words = spell.groupBy("key").agg(F.sum("c").alias("n"), F.max(F.struct("c", "tok")).alias("best"))
-    words = words.select("key", "n", F.col("best.tok").alias("term"))
-    # Plural merge: 'keys' folds into 'key' when both occur.
-    singular = words.select(F.col("key").alias("skey"))
-    plural = (
-        words.where(F.col("key").endswith("s"))
-        .select("key", F.expr("substring(key, 1, length(key) - 1)").alias("skey"))
-        .join(singular, "skey", "left_semi")
+    # Plural merge: 'keys' folds into 'key' when both occur. Keys sharing a stem meet in
+    # one window partition, so no self join is needed.
+    stem = F.when(F.col("key").endswith("s"), F.expr("substring(key, 1, length(key) - 1)")).otherwise(F.col("key"))
+    has_singular = F.max((F.col("key") == F.col("stem")).cast("int")).over(Window.partitionBy("stem")) == 1
+    keyed = (
+        words.select("key", "n", F.col("best.tok").alias("term"))
+        .withColumn("stem", stem)
+        .withColumn("root", F.when(has_singular, F.col("stem")).otherwise(F.col("key")))
     )
-    words = words.join(plural, "key", "left").withColumn("root", F.coalesce("skey", "key"))
-    roots = words.groupBy("root").agg(
+    roots = keyed.groupBy(F.col("root").alias("key")).agg(
         F.sum("n").alias("n"), F.max(F.struct(F.col("key") == F.col("root"), F.col("n"), F.col("term"))).alias("b")
+    ).select("key", "n", F.col("b.term").alias("term"))
+    root_of = keyed.select("key", "root")
+    # Adjacent kept words, paired inside each array, counted, then mapped to roots.
+    size = F.size("toks")
+    pairs = kept.where(size > 1).select(
+        F.explode(F.arrays_zip(F.slice("toks", 1, size - 1).alias("a"), F.slice("toks", 2, size - 1).alias("b"))).alias("p")
+    )
+    pair_keys = pairs.groupBy(F.lower("p.a").alias("a"), F.lower("p.b").alias("b")).agg(F.count(F.lit(1)).alias("c"))
+    pair_n = (
+        pair_keys.join(root_of.select(F.col("key").alias("a"), F.col("root").alias("k1")), "a")
+        .join(root_of.select(F.col("key").alias("b"), F.col("root").alias("k2")), "b")
+        .groupBy("k1", "k2")
+        .agg(F.sum("c").alias("c12"))
+        .where(F.col("c12") > 1)
     )
-    roots = roots.select(F.col("root").alias("key"), "n", F.col("b.term").alias("term"))
-    # Adjacent kept words: positions among kept tokens, then an equi-join on (doc, pos + 1).
-    keyed = dense_positions(toks.join(words.select("key", "root"), "key").select("doc", "orig", "root"), ["doc"], "orig", "pos")
-    left = keyed.select("doc", F.col("pos").alias("p"), F.col("root").alias("k1"))
-    right = keyed.select("doc", (F.col("pos") - 1).alias("p"), F.col("root").alias("k2"))
-    pair_n = left.join(right, ["doc", "p"]).groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("c12"))
-    total = roots.agg(F.sum("n").alias("t")).select("t").scalar()
+    total = kept.agg(F.sum(F.size("toks")).alias("t")).select("t").scalar()
     llr = _dunning_llr(F.col("c12").cast("double"), F.col("c1").cast("double"), F.col("c2").cast("double"), total.cast("double"))
     scored = (
         pair_n.join(roots.select(F.col("key").alias("k1"), F.col("n").alias("c1"), F.col("term").alias("t1")), "k1")
         .join(roots.select(F.col("key").alias("k2"), F.col("n").alias("c2"), F.col("term").alias("t2")), "k2")
-        .where((F.col("c12") > 1) & (llr > collocation_threshold))
+        .where(llr > collocation_threshold)
     )
-    pairs = scored.select(F.concat_ws(" ", "t1", "t2").alias("term"), F.lit("pair").alias("kind"), F.col("c12").alias("n"), "k1", "k2")
-    used = pairs.select(F.col("k1").alias("key"), F.col("n").alias("u")).unionByName(pairs.select(F.col("k2").alias("key"), F.col("n").alias("u")))
-    used = used.groupBy("key").agg(F.sum("u").alias("u"))
+    # A pair's count is taken from both of its words.
+    usage = scored.select(F.explode(F.array(F.struct(F.col("k1").alias("key"), F.col("c12").alias("u")), F.struct(F.col("k2").alias("key"), F.col("c12").alias("u")))).alias("x"))
+    word_use = usage.groupBy(F.col("x.key").alias("key")).agg(F.sum("x.u").alias("u"))
+    pair_rows = scored.select(F.concat_ws(" ", "t1", "t2").alias("term"), F.lit("pair").alias("kind"), F.col("c12").alias("n"))
     singles = (
-        roots.join(used, "key", "left")
+        roots.join(word_use, "key", "left")
         .select("term", F.lit("word").alias("kind"), (F.col("n") - F.coalesce("u", F.lit(0))).alias("n"))
         .where(F.col("n") > 0)
     )
-    entries = singles.unionByName(pairs.select("term", "kind", "n"))
-    top = top_k(entries, [F.col("n").desc(), F.col("term").asc(), F.col("kind").asc()], max_words)
-    mx = top.agg(F.max("n").alias("m")).select("m").scalar()
+    entries = singles.unionByName(pair_rows)
+    order = [F.col("n").desc(), F.col("term").asc(), F.col("kind").asc()]
+    top = top_k(entries, order, max_words)
     return top.select(
-        F.col("rk").cast("int"), "term", "kind", F.col("n").cast("bigint"), (F.col("n") / mx).cast("double").alias("weight")
+        F.col("rk").cast("int"), "term", "kind", F.col("n").cast("bigint"),
+        (F.col("n") / F.max("n").over(Window.partitionBy())).cast("double").alias("weight"),
     )

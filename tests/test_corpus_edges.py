@@ -113,3 +113,15 @@ def test_approximate_top_words_against_exact_counts(spark):
         assert exact[r["word"]] >= c20 - 0.02 * total
     returned = {r["word"] for r in approx}
     assert all(w in returned for w, n in exact.items() if n > c20 + 0.02 * total)
+
+
+def test_dense_positions_match_row_number_on_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from contentlake.operators.positions import dense_positions
+
+    # Made-up rows: one group holds most of them, with gaps in the order column.
+    df = spark.range(5000).select(F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.lit("cold")).alias("g"), (F.col("id") * 3).alias("o"))
+    got = dense_positions(df, ["g"], "o", "pos", chunk=256)
+    want = df.withColumn("pos", (F.row_number().over(Window.partitionBy("g").orderBy("o")) - 1).cast("int"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
