@@ -209,12 +209,15 @@ class Lexicon:
         return best.where(F.col("lemma") != F.col("token"))
 
     def _best(self, vocab: DataFrame) -> DataFrame:
-        form_tokens = self.forms.select("token").distinct()
-        by_rule = vocab.join(self._hint(form_tokens), "token", "left_anti").select("token", F.explode(_rewrites(F.col("token"))).alias("cand"))
-        by_form = vocab.join(self._hint(self.forms), "token")
-        own = vocab.select("token", F.col("token").alias("cand"))
-        cands = own.unionByName(by_rule).unionByName(by_form).join(self._hint(self.lemmas), "cand", "left_semi")
-        best = cands.groupBy("token").agg(F.min(F.struct(F.length("cand").alias("len"), F.col("cand").alias("cand"))).alias("b"))
+        """Shortest candidate in the lemma table per token (ties by text); tokens without
+        one are left out. Candidates: the token, plus its listed lemmas when it is an
+        irregular form, else its suffix rewrites."""
+        listed = self.forms.groupBy("token").agg(F.collect_list("cand").alias("listed"))
+        t = F.col("token")
+        cands = F.when(F.col("listed").isNull(), F.concat(F.array(t), _rewrites(t))).otherwise(F.concat(F.array(t), F.col("listed")))
+        exploded = vocab.join(self._hint(listed), "token", "left").select("token", F.explode(cands).alias("cand"))
+        found = exploded.join(self._hint(self.lemmas), "cand", "left_semi")
+        best = found.groupBy("token").agg(F.min(F.struct(F.length("cand").alias("len"), F.col("cand").alias("cand"))).alias("b"))
         return best.select("token", F.col("b.cand").alias("lemma"))
 
     def lemmatize(self, tokens: DataFrame) -> DataFrame:
