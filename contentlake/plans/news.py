@@ -88,8 +88,8 @@ def select_articles(articles: DataFrame, category: str = "general", country: str
     if q:
         needle = F.lower(F.lit(q))
         hit = F.coalesce(F.lower("title").contains(needle), F.lit(False)) | F.coalesce(F.lower("description").contains(needle), F.lit(False))
-        return en.where(hit)
-    return en.where((F.col("category") == category) & (F.col("country") == country))
+        return en.where(hit).select(*FEED_ARTICLE_COLUMNS)
+    return en.where((F.col("category") == category) & (F.col("country") == country)).select(*FEED_ARTICLE_COLUMNS)
 
 
 # ------------------------------------------------------------------------------- pages

@@ -8,7 +8,6 @@ import math
 import os
 
 import duckdb
-import pyarrow.parquet as pq
 
 TABLES = [
     "trending_rows", "category_files", "feed_responses", "page_fetches", "article_exports",
