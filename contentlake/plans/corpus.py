@@ -133,9 +133,11 @@ def document_length_summary(docs: DataFrame) -> DataFrame:
 def _letter_tokens(docs: DataFrame, min_len: int) -> DataFrame:
     """Lower-cased raw tokens stripped of edge punctuation, kept when all letters and at
     least ``min_len`` code points: path, orig (position among raw tokens), token."""
-    exploded = docs.select("path", F.posexplode(raw_tokens(F.lower(F.col("text")))).alias("orig", "raw"))
-    tok = clean_token(F.col("raw"))
-    return exploded.select("path", "orig", tok.alias("token")).where(is_letters(F.col("token")) & (F.length("token") >= min_len))
+    # Stripping inside the array materialises each cleaned token once; a filter over a
+    # projected expression would recompute it for every predicate.
+    cleaned = F.transform(raw_tokens(F.lower(F.col("text"))), clean_token)
+    exploded = docs.select("path", F.posexplode(cleaned).alias("orig", "token"))
+    return exploded.where(is_letters(F.col("token")) & (F.length("token") >= min_len))
 
 
 def lemmatize_tokens(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exceptions: DataFrame) -> DataFrame:
