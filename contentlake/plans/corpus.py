@@ -357,7 +357,9 @@ def tfidf_features(docs: DataFrame, stop_words: DataFrame, max_features: int = 1
     """L2-normalised TF-IDF weights of raw texts over the top ``max_features`` terms:
     path, term, weight (rows with count > 0 only)."""
     counts = tfidf_counts(docs, stop_words)
-    vocab = bounded_broadcast(tfidf_vocabulary(counts, docs, max_features).select("term", "idf"), max_features)
+    # The vocabulary ends in a limit of max_features rows, so its size is bounded by
+    # construction and needs no counting pass before the broadcast.
+    vocab = F.broadcast(tfidf_vocabulary(counts, docs, max_features).select("term", "idf"))
     raw = counts.join(vocab, "term").select("path", "term", (F.col("tf") * F.col("idf")).alias("w"))
     # At most max_features rows per document share a window partition.
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("path")))
