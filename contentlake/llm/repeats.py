@@ -250,12 +250,12 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         return pd.Series([kept_bytes(t.encode(), s).decode(errors="ignore") for t, s in zip(texts, spans)], dtype=object)
 
     work = Workspace(documents.sparkSession)
-    spans = work.save(repeated_spans(documents, length), "spans")
+    spans = work.save(repeated_spans(documents, length).withColumnRenamed("spans", "__spans"), "spans")
     joined = one_row_per_id(documents).join(spans, "doc_id", "left")
-    changed = joined.where("spans IS NOT NULL").withColumn("text", cut("text", "spans")).where(F.trim(F.regexp_replace("text", r"\s+", " ")) != "")
+    changed = joined.where("__spans IS NOT NULL").withColumn("text", cut("text", "__spans")).where(F.trim(F.regexp_replace("text", r"\s+", " ")) != "")
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    parts = [joined.where("spans IS NULL"), changed]
+    parts = [joined.where("__spans IS NULL"), changed]
     return parts[0].select(documents.columns).unionByName(parts[1].select(documents.columns)).unionByName(documents.where("doc_id IS NULL"))
 
 
