@@ -12,7 +12,8 @@ def strict_date_prefix(c: Column, what: str) -> Column:
     The offset or time after the date is ignored (dates are taken as written, not
     converted to UTC). NULL input stays NULL.
     """
-    d = F.left(c, F.lit(10)).try_cast("date")
+    written = F.left(c, F.lit(10))
+    d = F.when(written.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), written.try_cast("date"))
     return F.when(c.isNotNull() & d.isNull(), F.raise_error(F.concat(F.lit(f"malformed {what}: "), c))).otherwise(d)
 
 
@@ -54,13 +55,8 @@ def parse_instant_utc(c: Column) -> Column:
         F.concat(hm, F.when(sec == "", F.lit(":00")).otherwise(sec))
     )
     iso = F.when(c.rlike(_ISO), F.concat(date, F.lit("T"), time, zone).try_cast("timestamp"))
-    mdy_date = F.when(
-        c.rlike(_MONTH_DAY_YEAR),
-        F.make_date(
-            F.regexp_extract(c, _MONTH_DAY_YEAR, 3).cast("int"),
-            F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.regexp_extract(c, _MONTH_DAY_YEAR, 1)).cast("int"),
-            F.regexp_extract(c, _MONTH_DAY_YEAR, 2).cast("int"),
-        ),
-    )
-    mdy = F.concat(mdy_date.cast("string"), F.lit("T00:00:00Z")).try_cast("timestamp")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.regexp_extract(c, _MONTH_DAY_YEAR, 1))
+    month_day = [F.lpad(part.cast("string"), 2, "0") for part in (month, F.regexp_extract(c, _MONTH_DAY_YEAR, 2))]
+    mdy_date = F.concat_ws("-", F.regexp_extract(c, _MONTH_DAY_YEAR, 3), *month_day)
+    mdy = F.when(c.rlike(_MONTH_DAY_YEAR), F.concat(mdy_date, F.lit("T00:00:00Z")).try_cast("timestamp"))
     return F.coalesce(iso, mdy)

@@ -49,29 +49,22 @@ def number_rows_spread(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[Column],
+    slice_by: Column,
     name: str = "rk",
-    slices: int | None = None,
 ) -> DataFrame:
     """``row_number()`` per group without sending a whole group to one task.
 
-    Rows are range-partitioned on (group, order) into ``slices`` parts, which splits a
-    hot group at sampled boundaries; each (part, group) slice is numbered on its own and
-    a running sum over the small table of slice sizes supplies the offsets. The order
-    must be total within a group (end it on a unique key) for ranks to be stable.
+    ``slice_by`` cuts each group into slices that follow the order: it is never NULL and
+    never falls from one row to the next. Each slice is numbered on its own, and the sizes
+    of the slices before it supply its offset. As it depends on the row alone, recomputed
+    rows land in the same slice. The order must be total within a group for ranks to be
+    stable.
     """
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in partition_by], *order_by).withColumn("__part", F.spark_partition_id())
-    keys = ["__part", *partition_by]
-    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-    sizes = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__n").over(Window.partitionBy(*partition_by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("__n")
+    keys = [*partition_by, "__slice"]
+    sliced = df.withColumn("__slice", slice_by)
+    local = number_rows(sliced, keys, order_by, "__local")
+    before = Window.partitionBy(*partition_by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
     out = local.alias("l").join(offsets.alias("o"), [F.col(f"l.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys])
-    cols = [F.col(f"l.{c}") for c in df.columns]
-    return out.select(*cols, (F.col("l.__local") + F.col("o.__offset")).cast("int").alias(name))
+    return out.select(*[F.col(f"l.{c}") for c in df.columns], (F.col("l.__local") + F.col("o.__offset")).cast("int").alias(name))

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from contentlake.functions.text import clean_token, is_letters, raw_tokens
 from contentlake.operators.ranking import top_k
-from contentlake.operators.sketches import approx_top
 from contentlake.operators.stats import box_summary, gaussian_kde, histogram, share_within
 from contentlake.session import bounded_broadcast
 
@@ -53,7 +52,8 @@ def corpus_extract(pdf_pages: DataFrame) -> DataFrame:
     a file without text gives ''. Stored copies of a page count once.
     """
     pages = pdf_pages.where(F.col("path").rlike(CORPUS_PDF)).select("path", "page_no", "text")
-    grouped = pages.groupBy("path").agg(F.array_sort(F.array_distinct(F.collect_list(F.struct("page_no", "text")))).alias("pages"))
+    grouped = pages.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("page_no", "text"))).alias("pages"))
+    grouped = grouped.withColumn("pages", F.filter("pages", lambda p, i: (i == 0) | (F.get("pages", i - 1)["page_no"] != p["page_no"])))
     with_text = F.filter(F.col("pages"), lambda p: p["text"].isNotNull() & (p["text"] != F.lit("")))
     return grouped.select(
         "path",
@@ -101,10 +101,12 @@ def top_word_share(docs: DataFrame, n: int = 8) -> DataFrame:
     return share_within(top_raw_words(docs, n), "n", places=1).select("rk", "word", "n", "pct")
 
 
-def top_raw_words_approx(docs: DataFrame, n: int = 20, eps: float = 0.001) -> DataFrame:
-    """Approximate top-``n`` raw tokens from a bounded-memory heavy-hitter sketch;
-    each count is within ``eps`` of the occurrence total below the true count."""
-    return approx_top(raw_token_rows(docs), "token", n, eps)
+def top_raw_words_approx(docs: DataFrame, n: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Approximate top-``n`` raw tokens from a sketch of at most ``tracked`` counters."""
+    top = raw_token_rows(docs).agg(F.expr(f"approx_top_k(token, {n}, {tracked})").alias("top"))
+    found = top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("n"))
+    order = Window.orderBy(F.col("n").desc(), F.col("word").asc())
+    return found.select(F.row_number().over(order).cast("int").alias("rk"), "word", F.col("n").cast("bigint"))
 
 
 def word_length_histogram(docs: DataFrame, bins: int = 20) -> DataFrame:
@@ -244,8 +246,7 @@ def clean_tokens(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exce
 
     A document is one row whose tokens are exploded in one task, and the lookups are
     broadcast joins, so the stream stays partitioned as the documents are; numbering
-    per path then needs no shuffle. For token streams not partitioned by document,
-    :func:`dense_positions` numbers huge documents across many tasks.
+    per path then needs no shuffle.
     """
     stream = clean_token_stream(docs, stop_words, lemmas, exceptions, min_len)
     pos = F.row_number().over(Window.partitionBy("path").orderBy("orig")) - 1
@@ -385,11 +386,6 @@ def _dunning_llr(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
     return F.lit(-2.0) * (ll(c12, c1, p) + ll(c2 - c12, n - c1, p) - ll(c12, c1, p1) - ll(c2 - c12, n - c1, p2))
 
 
-# Stop lists are collected into an ``isin`` set (a hash set in generated code) only up to
-# this size; larger lists are removed with a broadcast anti join instead.
-STOP_SET_MAX = 100_000
-
-
 def word_cloud_weights(
     texts: DataFrame,
     key_cols: list[str],
@@ -403,7 +399,8 @@ def word_cloud_weights(
     ``key_cols`` identify a text. Tokens are word runs (apostrophes allowed inside); a
     trailing "'s" is dropped, as are numbers and stop words (any case). Case variants
     merge into their most frequent spelling, and a plural ending in 's' merges into its
-    singular when both occur. Adjacent kept words form a pair when its Dunning
+    singular when both occur. Words next to each other in the text, neither of them a stop
+    word, form a pair when its Dunning
     log-likelihood score exceeds ``collocation_threshold``; a pair's count is taken
     from its two words. The ``max_words`` heaviest entries are returned with
     weight = n / max n.
@@ -417,21 +414,10 @@ def word_cloud_weights(
     raw = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(CLOUD_TOKEN), 0)
     arr = F.transform(raw, lambda t: F.regexp_replace(t, r"'[sS]$", ""))
 
-    def kept_if(t: Column) -> Column:
-        return (t != F.lit("")) & ~t.rlike(r"^\p{N}+$")
-
-    if stops_df.limit(STOP_SET_MAX + 1).count() <= STOP_SET_MAX:
-        stops = [r[0] for r in stops_df.collect()]
-        kept = texts.select(F.filter(arr, lambda t: kept_if(t) & ~F.lower(t).isin(stops)).alias("toks"))
-    else:
-        # Large stop list: explode, anti join, and rebuild each text's array in order.
-        ex = texts.select(*key_cols, F.posexplode(F.filter(arr, kept_if)).alias("pos", "tok"))
-        ex = ex.withColumn("key", F.lower("tok")).join(stops_df, "key", "left_anti")
-        kept = ex.groupBy(*key_cols).agg(F.array_sort(F.collect_list(F.struct("pos", "tok"))).alias("s")).select(
-            F.transform("s", lambda x: x["tok"]).alias("toks")
-        )
+    kept = texts.select(F.filter(arr, lambda t: (t != F.lit("")) & ~t.rlike(r"^\p{N}+$")).alias("toks"))
     # Case merge: the most frequent spelling represents its lower-case key.
     spell = kept.select(F.explode("toks").alias("tok")).groupBy(F.lower("tok").alias("key"), "tok").agg(F.count(F.lit(1)).alias("c"))
+    spell = spell.join(stops_df, "key", "left_anti")
     words = spell.groupBy("key").agg(F.sum("c").alias("n"), F.max(F.struct("c", "tok")).alias("best"))
     # Plural merge: 'keys' folds into 'key' when both occur. Keys sharing a stem meet in
     # one window partition, so no self join is needed.
@@ -446,7 +432,8 @@ def word_cloud_weights(
         F.sum("n").alias("n"), F.max(F.struct(F.col("key") == F.col("root"), F.col("n"), F.col("term"))).alias("b")
     ).select("key", "n", F.col("b.term").alias("term"))
     root_of = keyed.select("key", "root")
-    # Adjacent kept words, paired inside each array, counted, then mapped to roots.
+    # Adjacent words, paired inside each array, counted, then mapped to roots; stop words
+    # have no root, so their pairs fall out there.
     size = F.size("toks")
     pairs = kept.where(size > 1).select(
         F.explode(F.arrays_zip(F.slice("toks", 1, size - 1).alias("a"), F.slice("toks", 2, size - 1).alias("b"))).alias("p")
@@ -457,9 +444,8 @@ def word_cloud_weights(
         .join(root_of.select(F.col("key").alias("b"), F.col("root").alias("k2")), "b")
         .groupBy("k1", "k2")
         .agg(F.sum("c").alias("c12"))
-        .where(F.col("c12") > 1)
     )
-    total = kept.agg(F.sum(F.size("toks")).alias("t")).select("t").scalar()
+    total = words.agg(F.sum("n").alias("t")).select("t").scalar()
     llr = _dunning_llr(F.col("c12").cast("double"), F.col("c1").cast("double"), F.col("c2").cast("double"), total.cast("double"))
     scored = (
         pair_n.join(roots.select(F.col("key").alias("k1"), F.col("n").alias("c1"), F.col("term").alias("t1")), "k1")

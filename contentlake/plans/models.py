@@ -85,6 +85,7 @@ def fit_lda(
         score = model.logLikelihood(features)
         if best is None or score > best[0]:
             best = (score, model)
+    features.unpersist()
     return TopicModel(best[1], vocab, features)
 
 
@@ -98,8 +99,8 @@ def topic_terms(tm: TopicModel, terms: int = 10) -> DataFrame:
     """Rows of (topic, rank, token, weight) from a fitted topic model."""
     spark = tm.features.sparkSession
     vocab = spark.createDataFrame([(i, t) for i, t in enumerate(tm.vocabulary)], "idx int, token string")
-    # Ask for a few extra terms so that ties at the cut are settled by token.
-    desc = tm.model.describeTopics(min(terms + 5, max(len(tm.vocabulary), 1)))
+    # All terms, so that ties at the cut are settled by token.
+    desc = tm.model.describeTopics(max(len(tm.vocabulary), 1))
     exploded = desc.select(
         F.col("topic").cast("int"), F.explode(F.arrays_zip(F.col("termIndices").alias("idx"), F.col("termWeights").alias("w"))).alias("z")
     ).select("topic", F.col("z.idx").cast("int").alias("idx"), F.col("z.w").alias("weight"))
@@ -153,6 +154,7 @@ def fit_kmeans(docs: DataFrame, stop_words: DataFrame, k: int = 5, starts: int =
         key = (not full, model.summary.trainingCost)
         if best is None or key < best[0]:
             best = (key, model)
+    features.unpersist()
     model = best[1]
     assigned = model.transform(features).select("path", "raw_cluster")
     firsts = assigned.groupBy("raw_cluster").agg(F.min("path").alias("first_path"))

@@ -194,14 +194,9 @@ def trending_clean(enriched: DataFrame) -> DataFrame:
 
 
 def duplicate_losers(enriched: DataFrame) -> DataFrame:
-    """Rows the dedup removes: every row of a key but the best one.
-
-    Computed as an anti join on the unique row id against the winners, so a hot key
-    does not concentrate in one join task.
-    """
-    prepared = prepared_for_dedup(enriched)
-    winners = first_per_group(prepared, KEY, best_row_order()).select("ideas")
-    return prepared.join(winners, "ideas", "left_anti").select("ideas", "video_id", "country", "trending_date")
+    """Rows the dedup removes: every row of a key but the best one."""
+    numbered = number_rows(prepared_for_dedup(enriched), KEY, best_row_order())
+    return numbered.where(F.col("rk") > 1).select("ideas", "video_id", "country", "trending_date")
 
 
 def cleaned_row_count_check(clean: DataFrame, expected: int = 2_597_494) -> DataFrame:
@@ -374,11 +369,17 @@ def daily_rank(
         "video_id", "title", "channeltitle", "categoryid", "cat_title", "view_count", "likes", "comment_count",
     )
     order = [F.col("view_count").desc_nulls_last(), F.col("video_id").asc_nulls_last()]
-    number = number_rows_spread if spread else number_rows
-    ranked = number(kept, ["country", "day_dt"], order)
+    group = ["country", "day_dt"]
+    ranked = number_rows_spread(kept, group, order, _view_slice()) if spread else number_rows(kept, group, order)
     return ranked.withColumn("rk", F.col("rk").cast("int")).select(*RANKED_COLUMNS)
 
 
+def _view_slice() -> Column:
+    """Slices of falling view counts, sixteen for each doubling; NULL counts come last."""
+    doublings = F.log2(F.greatest(F.col("view_count"), F.lit(0)) + F.lit(1))
+    return F.when(F.col("view_count").isNull(), F.lit(1)).otherwise(-F.floor(doublings * F.lit(16)).cast("int"))
+
+
 def daily_winners(ranked: DataFrame) -> DataFrame:
     """The rank-1 row per country and day."""
     return ranked.where(F.col("rk") == 1)

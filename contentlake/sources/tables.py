@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlake.session import table_path
+from contentlake.session import accept_repeated_keys, table_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from a folder of tables."""
+    accept_repeated_keys(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

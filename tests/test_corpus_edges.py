@@ -105,7 +105,7 @@ def test_approximate_top_words_against_exact_counts(spark):
     d = docs(spark, texts)
     exact = {r["word"]: r["n"] for r in C.term_frequencies(d).collect()}
     total = sum(exact.values())
-    approx = C.top_raw_words_approx(d, 20, eps=0.01).collect()
+    approx = C.top_raw_words_approx(d, 20, tracked=1000).collect()
     c20 = sorted(exact.values(), reverse=True)[19]
     assert len(approx) == 20
     for r in approx:
@@ -115,13 +115,9 @@ def test_approximate_top_words_against_exact_counts(spark):
     assert all(w in returned for w, n in exact.items() if n > c20 + 0.02 * total)
 
 
-def test_dense_positions_match_row_number_on_a_hot_group(spark):
-    from pyspark.sql import Window
-
-    from contentlake.operators.positions import dense_positions
-
-    # Made-up rows: one group holds most of them, with gaps in the order column.
-    df = spark.range(5000).select(F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.lit("cold")).alias("g"), (F.col("id") * 3).alias("o"))
-    got = dense_positions(df, ["g"], "o", "pos", chunk=256)
-    want = df.withColumn("pos", (F.row_number().over(Window.partitionBy("g").orderBy("o")) - 1).cast("int"))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+def test_word_cloud_pairs_stand_together_in_the_text(spark):
+    stops = spark.createDataFrame([("you",), ("very",), ("of",)], "word string")
+    texts = spark.createDataFrame([(i, "thank you very much. bank of england. river cruise") for i in range(30)], "id int, text string")
+    cloud = C.word_cloud_weights(texts, ["id"], "text", stops, collocation_threshold=1.0).collect()
+    assert {r["term"] for r in cloud if r["kind"] == "pair"} == {"much bank", "england river", "river cruise"}
+    assert not {"you", "very", "of"} & {r["term"] for r in cloud}

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from contentlake.functions import parse_instant_utc, plain_number_to_long, rounded_percent, truncated_percent
+from contentlake.functions.dates import strict_date_prefix
 from contentlake.functions.text import clean_token, is_letters, raw_tokens
 
 
@@ -52,3 +54,16 @@ def test_clean_token_rules(spark):
     toks = df.select(F.explode(raw_tokens(F.lower(F.col("t")))).alias("tok")).select(clean_token(F.col("tok")).alias("c"))
     kept = [r[0] for r in toks.where(is_letters(F.col("c"))).collect()]
     assert kept == ["votes", "été"]
+
+
+def test_malformed_numbers_and_dates(spark):
+    df = spark.createDataFrame([("12\n",), ("12",), ("February 30, 2025",), ("May 0, 2025",), ("May 3, 2025",)], "t string")
+    got = df.select(plain_number_to_long(F.col("t")).alias("n"), parse_instant_utc(F.col("t")).cast("string").alias("d")).collect()
+    assert [r["n"] for r in got] == [None, 12, None, None, None]
+    assert [r["d"] for r in got] == [None, None, None, None, "2025-05-03 00:00:00"]
+
+
+@pytest.mark.parametrize("text", ["2024", "2024-04", "2024-4-1T0", "2024-02-30"])
+def test_incomplete_dates_fail_the_job(spark, text):
+    with pytest.raises(Exception, match="malformed day"):
+        spark.createDataFrame([(text,)], "t string").select(strict_date_prefix(F.col("t"), "day")).collect()

@@ -19,6 +19,7 @@ def test_trending_job(spark, data_root, scratch_dir):
     report = run_trending_job(spark, rows, cats, out, expected_rows=988)
     assert report["enriched_rows"] == report["raw_rows"] == rows.count()
     assert report["row_count_check"]["row_count"] + report["duplicates_removed"] <= report["enriched_rows"]
+    assert report["ranked_rows"] == TQ.daily_rank(spark, folder).count()
     ok, msg = same_multiset(rows_of_spark(spark.read.parquet(f"{out}/winners"))[1], rows_of_spark(TQ.daily_winners(spark, folder))[1])
     assert ok, msg
 

@@ -5,6 +5,7 @@ import json
 
 
 from contentlake.plans import news as N
+from contentlake.session import accept_repeated_keys
 
 FETCH_SCHEMA = "fetch_id long, url string, fetched_at timestamp, status int, error string, html string"
 
@@ -107,3 +108,9 @@ def test_select_articles_by_search_text_or_feed(spark):
     assert hits == [(1, "u1"), (1, "u2"), (2, "u1"), (2, "u2")]
     feed = sorted((r["response_id"], r["url"]) for r in N.select_articles(art, category="general", country="us", query=" ").collect())
     assert feed == [(1, "u1"), (1, "u2"), (1, "u3")]
+
+
+def test_repeated_json_keys_keep_the_articles(spark):
+    accept_repeated_keys(spark)
+    body = '{"status": "ok", "status": "ok", "articles": [{"title": "a", "title": "b", "url": "u"}]}'
+    assert [r["title"] for r in N.feed_articles(feeds(spark, [body])).collect()] == ["b"]

@@ -71,3 +71,11 @@ def test_pdf_pages_with_injected_extractor(spark, scratch_dir):
 
     got = sorted((os.path.basename(r["path"]), r["page_no"], r["text"], r["error"] is not None) for r in S.read_pdf_pages(spark, d, pages).collect())
     assert got == [("a.pdf", 1, "one", False), ("a.pdf", 2, "two", False), ("b.pdf", None, None, True)]
+
+
+def test_written_csv_keeps_white_space_and_quotes(spark, scratch_dir):
+    fields = ["  lead", "trail \n", 'a "b", c', "", "plain"]
+    rows = [tuple(fields[i:] + fields[:i]) for i in range(len(fields))]
+    columns = ["title", "url", "source", "author", "content"]
+    S.write_csv(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)), f"{scratch_dir}/out")
+    assert {tuple(r) for r in S.read_article_csv(spark, f"{scratch_dir}/out").select(*columns).collect()} == set(rows)

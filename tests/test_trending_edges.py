@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from contentlake.plans import trending as T
 from tests.helpers import category_files, trending_rows
@@ -150,3 +151,22 @@ def test_category_items_from_both_document_shapes(spark):
     cats = spark.createDataFrame(rows, "source_file string, body string")
     got = sorted(tuple(r) for r in T.category_items(cats).collect())
     assert got == [("JP", 26, "Howto"), ("US", 20, "Gaming")]
+
+
+@pytest.mark.parametrize("partitions", ["3", "16"])
+def test_full_ranking_of_a_hot_day_equals_the_plain_window(spark, partitions):
+    # Made-up rows: one country-day holds nearly all, with ties and missing counts.
+    views = F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.pow(F.col("id") % 5000, 2).cast("long") - 5)
+    clean = spark.range(50_000).select(
+        F.when(F.col("id") % 50 == 0, "DE").otherwise("US").alias("country"), F.lit(20).cast("long").alias("categoryid"), F.lit("Gaming").alias("category_title"),
+        F.to_date(F.lit("2024-03-01")).alias("trending_date"), F.to_date(F.lit("2024-02-01")).alias("publishedat"), F.format_string("v%06d", "id").alias("video_id"),
+        F.lit("t").alias("title"), F.lit("c").alias("channeltitle"), views.alias("view_count"), F.lit(1).cast("long").alias("likes"), F.lit(1).cast("long").alias("comment_count"),
+    )
+    files = category_files(spark, {"US": [(20, "Gaming")]})
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        plain, spread = (T.daily_rank(clean, files, spread=s).toPandas().sort_values(["country", "rk"]).reset_index(drop=True) for s in (False, True))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(spread) == 50_000 and spread.equals(plain)
