@@ -7,8 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
-
 
 def use_utc(spark: SparkSession) -> None:
     """Date and weekday semantics of the jobs are UTC; pin the session zone."""
@@ -20,30 +18,6 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs write lineage-cutting checkpoints and streaming state below it. Raises when
-    the session names none, so a job never falls back to a machine-local folder.
-    """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; configure a shared folder for checkpoints"
-        )
-    return root
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext at the configured checkpoint folder and return it."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast-hint ``df`` only when it provably holds at most ``max_rows`` rows.
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from contentlake.plans import news as N
-from contentlake.streaming.store import VersionedStore, list_dirs
+from contentlake.streaming.store import VersionedStore, list_dirs, list_files
 
 FEED_SCHEMA = T.StructType(
     [
@@ -106,20 +106,22 @@ def feed_articles_table(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def merge_fetch_batches(spark: SparkSession, landed_root: str, store_dir: str) -> DataFrame:
-    """Merge folders of page fetches (``<landed_root>/<folder>``) in folder order into
-    the latest-fetch-per-URL table; only each batch's latest fetch per URL is parsed.
+    """Merge files of page fetches (``<landed_root>/<folder>/<file>``) into the
+    latest-fetch-per-URL table; only each batch's latest fetch per URL is parsed.
 
-    Version ``n`` of the table is made from version ``n - 1`` and folder ``n``; the
-    folders behind a version are recorded with it, so a restart resumes after the last
-    complete version and repeats no fetch.
+    Every folder with new files makes a new version of the table. The files behind a
+    version are recorded with it, so folders and files may land in any order, and a
+    restart repeats no fetch.
     """
     store = VersionedStore(spark, f"{store_dir}/table", LATEST_FETCH_SCHEMA)
     folders = list_dirs(spark, landed_root)
-    done = len(store.versions())
-    for n, folder in enumerate(folders):
-        if n < done:
+    done, n = store.inputs(), max(store.versions(), default=-1)
+    for folder in folders:
+        new = [f"{folder}/{name}" for name in list_files(spark, f"{landed_root}/{folder}") if f"{folder}/{name}" not in done]
+        if not new:
             continue
-        batch = N.page_latest_fetch(spark.read.parquet(f"{landed_root}/{folder}"))
+        n += 1
+        batch = N.page_latest_fetch(spark.read.parquet(*[f"{landed_root}/{f}" for f in new]))
         old = store.read(before=n)
         both = old.unionByName(batch.select(*LATEST_FETCH_SCHEMA.fieldNames()))
         latest = F.max(F.struct("fetched_at", "fetch_id", "status", "content", "author", "published_date"))
@@ -127,5 +129,5 @@ def merge_fetch_batches(spark: SparkSession, landed_root: str, store_dir: str) -
             "url", "l.fetch_id", "l.fetched_at", "l.status", "l.content", "l.author", "l.published_date",
             F.col("n_fetches").cast("bigint"),
         )
-        store.write(merged, n)
+        store.write(merged, n, new)
     return store.read()

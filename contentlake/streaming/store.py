@@ -2,9 +2,8 @@
 
 Two layouts keep upserts safe to replay after a failure:
 
-* :class:`MonthPartitionedStore` - a table partitioned by month; an upsert rewrites only
-  the months it touches (dynamic partition overwrite) from a checkpointed merge, so the
-  data being overwritten is never the data being read.
+* :class:`MonthPartitionedStore` - a table kept by month; an upsert writes the months it
+  touches to new folders and then publishes them in one commit file.
 * :class:`VersionedStore` - a table rewritten as a new version per batch, computed from
   the previous version; replaying batch ``n`` recomputes version ``n`` from version
   ``n - 1`` and lands on the same rows.
@@ -12,12 +11,15 @@ Two layouts keep upserts safe to replay after a failure:
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contentlake.session import ensure_checkpoint_dir
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -38,29 +40,61 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files in ``path``, sorted; hidden and marker files are left out."""
+    fs, p = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+    return sorted(n for n in names if n[0] not in "._")
+
+
 class MonthPartitionedStore:
-    """Parquet table partitioned by a month column, upserted month by month."""
+    """Parquet table kept by month; each upsert replaces whole months at once.
+
+    New data go to a folder of their own. A small commit file then names every month's
+    current folder and all input files merged so far; until it is in place, readers see
+    the table as before, and a batch that was cut short is simply merged again.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, month_col: str = "month"):
-        self.spark, self.path, self.schema, self.month_col = spark, path, schema, month_col
+        self.spark, self.path, self.month_col = spark, path, month_col
+        self.schema = T.StructType([*schema.fields, T.StructField(month_col, T.DateType())])
+
+    def _last_commit(self) -> tuple[int, dict]:
+        names = list_files(self.spark, f"{self.path}/commits")
+        if not names:
+            return 0, {"months": {}, "inputs": []}
+        text = self.spark.read.text(f"{self.path}/commits/{names[-1]}", wholetext=True).first()[0]
+        return int(names[-1].split(".")[0]), json.loads(text)
+
+    def _publish(self, number: int, commit: dict) -> None:
+        """Put a commit file in place by renaming it, so it is never seen half-written."""
+        fs, final = _fs(self.spark, f"{self.path}/commits/{number:012d}.json")
+        _, draft = _fs(self.spark, f"{self.path}/commits/_{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(commit).encode()))
+        out.close()
+        if not fs.rename(draft, final):
+            raise RuntimeError(f"commit {number} of {self.path} was published by another writer")
+
+    def inputs(self) -> set[str]:
+        """Names of the input files merged so far."""
+        return set(self._last_commit()[1]["inputs"])
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            fields = [*self.schema.fields, T.StructField(self.month_col, T.DateType())]
-            return self.spark.createDataFrame([], T.StructType(fields))
-        return self.spark.read.parquet(self.path)
-
-    def replace_months(self, rows: DataFrame) -> None:
-        """Overwrite the month partitions present in ``rows`` (others stay)."""
-        ensure_checkpoint_dir(self.spark)
-        # Cut the lineage first: the merged rows were computed from these partitions.
-        frozen = rows.checkpoint(eager=True)
-        (
-            frozen.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.month_col)
-            .parquet(self.path)
-        )
+        folders = [f"{self.path}/{f}" for f in self._last_commit()[1]["months"].values()]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def replace_months(self, rows: DataFrame, months: list[dt.date], inputs: Iterable[str] = ()) -> None:
+        """Make ``rows`` the whole content of ``months``; a month without rows becomes empty."""
+        batch = f"data/{uuid.uuid4().hex}"
+        keyed = rows.select(*self.schema.fieldNames(), F.col(self.month_col).cast("string").alias("folder"))
+        keyed.write.partitionBy("folder").parquet(f"{self.path}/{batch}")
+        number, commit = self._last_commit()
+        current = {m: f for m, f in commit["months"].items() if m not in {str(m) for m in months}}
+        written = {name.removeprefix("folder="): f"{batch}/{name}" for name in list_dirs(self.spark, f"{self.path}/{batch}") if name.startswith("folder=")}
+        self._publish(number + 1, {"months": current | written, "inputs": sorted({*commit["inputs"], *inputs})})
 
 
 class VersionedStore:
@@ -83,9 +117,17 @@ class VersionedStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={vs[-1]}")
 
-    def write(self, rows: DataFrame, version: int) -> None:
+    def write(self, rows: DataFrame, version: int, inputs: Iterable[str] = ()) -> None:
+        """Write a version; the input files behind it count once the version is complete."""
+        names = self.spark.createDataFrame([(i,) for i in inputs], "input string")
+        names.write.mode("overwrite").parquet(f"{self.path}/inputs/{version}")
         rows.write.mode("overwrite").parquet(f"{self.path}/v={version}")
 
+    def inputs(self) -> set[str]:
+        """Names of the input files merged into the complete versions."""
+        folders = [f"{self.path}/inputs/{v}" for v in self.versions()]
+        return {r[0] for r in self.spark.read.schema("input string").parquet(*folders).collect()} if folders else set()
+
 
 def month_of(col: str) -> F.Column:
     return F.trunc(F.col(col), "month")

@@ -11,6 +11,8 @@ lines (an earlier month than their folder) simply touch that earlier month.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contentlake.operators.ranking import first_per_group
 from contentlake.plans import trending as TR
-from contentlake.sources.tables import line_id, read_with_line_id
-from contentlake.streaming.store import MonthPartitionedStore, list_dirs, path_exists
+from contentlake.sources.tables import line_id
+from contentlake.streaming.store import MonthPartitionedStore, list_dirs, list_files
 
 CLEAN_SCHEMA = T.StructType(
     [
@@ -68,17 +70,16 @@ class CleanTrendingStore:
     def read(self) -> DataFrame:
         return self.store.read().select(*TR.ENRICHED_COLUMNS)
 
-    def upsert(self, lines: DataFrame, category_files: DataFrame) -> list:
-        """Merge landed lines (with ``line_id``); returns the months touched."""
+    def upsert(self, lines: DataFrame, category_files: DataFrame, inputs: Iterable[str] = ()) -> list:
+        """Merge landed lines (with ``line_id``) and record the files that they came from;
+        returns the months touched."""
         prepared = TR.prepared_for_dedup(TR.trending_ingest(lines, category_files))
         best = first_per_group(prepared, TR.KEY, TR.best_row_order()).withColumn("month", F.trunc("trending_date", "month"))
         # The months of one batch are few (bounded by the calendar span of the batch).
         months = [r[0] for r in best.select("month").distinct().collect()]
-        if not months:
-            return []
         stored = self.store.read().where(F.col("month").isin(months))
         merged = first_per_group(stored.unionByName(best), TR.KEY, TR.best_row_order())
-        self.store.replace_months(merged)
+        self.store.replace_months(merged, months, inputs)
         return months
 
 
@@ -95,7 +96,7 @@ class WinnersStore:
             return
         rows = clean.store.read().where(F.col("month").isin(months)).select(*TR.ENRICHED_COLUMNS)
         winners = TR.daily_winners(TR.daily_rank(rows, category_files, year=self.year))
-        self.store.replace_months(winners.withColumn("month", F.trunc("day_dt", "month")))
+        self.store.replace_months(winners.withColumn("month", F.trunc("day_dt", "month")), months)
 
     def read(self) -> DataFrame:
         return self.store.read().select(*TR.RANKED_COLUMNS)
@@ -103,23 +104,18 @@ class WinnersStore:
 
 def merge_landed_folders(spark: SparkSession, landed_root: str, category_files: DataFrame, store_dir: str) -> DataFrame:
     """Merge landing folders (``<landed_root>/<folder>``, stored trending lines) into the
-    clean table at ``<store_dir>/clean``, one folder at a time in folder order.
+    clean table at ``<store_dir>/clean``, one folder at a time.
 
-    Each merged folder is recorded in ``<store_dir>/merged`` after its upsert commits;
-    a restart skips recorded folders, and re-merging a folder whose record was lost
-    changes nothing. Returns the clean table.
+    Merged files are recorded in the same commit as their rows, so a restart goes on with
+    the files not merged yet, in whatever folder they landed. Returns the clean table.
     """
     clean = CleanTrendingStore(spark, f"{store_dir}/clean")
-    log_path = f"{store_dir}/merged"
-    done = set()
-    if path_exists(spark, log_path):
-        done = {r[0] for r in spark.read.parquet(log_path).select("folder").collect()}
+    done = clean.store.inputs()
     for folder in list_dirs(spark, landed_root):
-        if folder in done:
-            continue
-        lines = read_with_line_id(spark, f"{landed_root}/{folder}")
-        clean.upsert(lines, category_files)
-        spark.createDataFrame([(folder,)], "folder string").write.mode("append").parquet(log_path)
+        new = [f"{folder}/{name}" for name in list_files(spark, f"{landed_root}/{folder}") if f"{folder}/{name}" not in done]
+        if new:
+            lines = spark.read.parquet(*[f"{landed_root}/{f}" for f in new]).withColumn("line_id", line_id())
+            clean.upsert(lines, category_files, new)
     return clean.read()
 
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from contentlake.plans import trending as T
@@ -46,7 +47,7 @@ def test_merge_resumes_after_a_stop(spark, scratch_dir):
     cols = [c for c in T.ENRICHED_COLUMNS if c != "ideas"]
     _same(merged.select(cols), batch.select(cols))
     _same(again.select(cols), batch.select(cols))
-    assert spark.read.parquet(f"{store}/merged").count() == 2
+    assert len(ST.CleanTrendingStore(spark, f"{store}/clean").store.inputs()) == 2
 
 
 def test_winners_stream_updates_past_days_across_restarts(spark, scratch_dir):
@@ -110,3 +111,46 @@ def test_fetch_merge_resumes(spark, scratch_dir):
     want = N.page_latest_fetch(spark.createDataFrame(a + b, schema))
     _same(got, want)
     assert {r["url"]: (r["content"], r["n_fetches"]) for r in got.collect()} == {"u1": ("Unavailable", 2), "u2": ("Error fetching: boom", 2)}
+
+
+def test_fetches_landing_late_or_in_an_old_folder_count_once(spark, scratch_dir):
+    import datetime as dt
+
+    from contentlake.plans import news as N
+    from contentlake.streaming import news as SN
+
+    schema = "fetch_id long, url string, fetched_at timestamp, status int, error string, html string"
+    rows = [(i, f"u{i % 2}", dt.datetime(2025, 5, i), 200, None, f"<p>{i}</p>") for i in range(1, 5)]
+    landed, store = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "store")
+    for row, folder in zip(rows, ["04", "03", "04", "05"]):
+        spark.createDataFrame([row], schema).write.mode("append").parquet(f"{landed}/{folder}")
+        got = SN.merge_fetch_batches(spark, landed, store)
+    _same(got, N.page_latest_fetch(spark.createDataFrame(rows, schema)))
+
+
+def test_stop_before_publishing_and_new_file_in_a_merged_folder(spark, scratch_dir, monkeypatch):
+    cats = category_files(spark, {"US": [(20, "Gaming")]})
+    landed, store = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "store")
+    land(spark, FIRST, f"{landed}/2024-03")
+    before = ST.merge_landed_folders(spark, landed, cats, store).count()
+    trending_rows(spark, SECOND).drop("line_id").coalesce(1).write.mode("append").parquet(f"{landed}/2024-03")
+    with monkeypatch.context() as m:
+        m.setattr(ST.MonthPartitionedStore, "_publish", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            ST.merge_landed_folders(spark, landed, cats, store)
+    assert ST.CleanTrendingStore(spark, f"{store}/clean").read().count() == before
+    merged = ST.merge_landed_folders(spark, landed, cats, store)
+    cols = [c for c in T.ENRICHED_COLUMNS if c != "ideas"]
+    _same(merged.select(cols), T.trending_clean(T.trending_ingest(trending_rows(spark, FIRST + SECOND), cats)).select(cols))
+
+
+def test_month_without_winners_becomes_empty(spark, scratch_dir):
+    import datetime as dt
+
+    store = ST.WinnersStore(spark, os.path.join(scratch_dir, "winners")).store
+    march, april = dt.date(2024, 3, 1), dt.date(2024, 4, 1)
+    row = {f.name: None for f in store.schema.fields}
+    rows = spark.createDataFrame([row | {"month": m} for m in (march, april)], store.schema)
+    store.replace_months(rows, [march, april])
+    store.replace_months(rows.limit(0), [march])
+    assert [r["month"] for r in store.read().collect()] == [april]
