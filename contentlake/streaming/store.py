@@ -80,8 +80,11 @@ class MonthPartitionedStore:
         """Names of the input files merged so far."""
         return set(self._last_commit()[1]["inputs"])
 
-    def read(self) -> DataFrame:
-        folders = [f"{self.path}/{f}" for f in self._last_commit()[1]["months"].values()]
+    def read(self, months: Iterable[dt.date] | None = None) -> DataFrame:
+        """The table, or only the folders of ``months`` when given."""
+        current = self._last_commit()[1]["months"]
+        wanted = current if months is None else current.keys() & {str(m) for m in months}
+        folders = [f"{self.path}/{current[m]}" for m in sorted(wanted)]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)

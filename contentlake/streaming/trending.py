@@ -75,11 +75,14 @@ class CleanTrendingStore:
         returns the months touched."""
         prepared = TR.prepared_for_dedup(TR.trending_ingest(lines, category_files))
         best = first_per_group(prepared, TR.KEY, TR.best_row_order()).withColumn("month", F.trunc("trending_date", "month"))
-        # The months of one batch are few (bounded by the calendar span of the batch).
-        months = [r[0] for r in best.select("month").distinct().collect()]
-        stored = self.store.read().where(F.col("month").isin(months))
-        merged = first_per_group(stored.unionByName(best), TR.KEY, TR.best_row_order())
-        self.store.replace_months(merged, months, inputs)
+        best = best.persist()
+        try:
+            # The months of one batch are few (bounded by the calendar span of the batch).
+            months = [r[0] for r in best.select("month").distinct().collect()]
+            merged = first_per_group(self.store.read(months).unionByName(best), TR.KEY, TR.best_row_order())
+            self.store.replace_months(merged, months, inputs)
+        finally:
+            best.unpersist()
         return months
 
 
@@ -94,7 +97,7 @@ class WinnersStore:
         months = [m for m in months if m.year == self.year]
         if not months:
             return
-        rows = clean.store.read().where(F.col("month").isin(months)).select(*TR.ENRICHED_COLUMNS)
+        rows = clean.store.read(months).select(*TR.ENRICHED_COLUMNS)
         winners = TR.daily_winners(TR.daily_rank(rows, category_files, year=self.year))
         self.store.replace_months(winners.withColumn("month", F.trunc("day_dt", "month")), months)
 
