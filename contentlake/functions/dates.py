@@ -6,14 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_prefix(c: Column) -> Column:
+    """The date written YYYY-MM-DD in the first ten characters; NULL when malformed."""
+    written = F.left(c, F.lit(10))
+    return F.when(written.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), written.try_cast("date"))
+
+
 def strict_date_prefix(c: Column, what: str) -> Column:
     """The date written in the first ten characters; fails the job when malformed.
 
     The offset or time after the date is ignored (dates are taken as written, not
     converted to UTC). NULL input stays NULL.
     """
-    written = F.left(c, F.lit(10))
-    d = F.when(written.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), written.try_cast("date"))
+    d = date_prefix(c)
     return F.when(c.isNotNull() & d.isNull(), F.raise_error(F.concat(F.lit(f"malformed {what}: "), c))).otherwise(d)
 
 

@@ -24,3 +24,23 @@ def clean_article_exports(spark: SparkSession, exports: DataFrame, out_path: str
     clean = N.clean_articles(exports)
     write_csv(clean.orderBy("export_file", "line_no"), out_path)
     return clean
+
+
+EXPORT_ORDER = ("requested_at", "response_id", "ordinal")
+REFRESHED_COLUMNS = [
+    "url", "response_id", "ordinal", "requested_at", "title", "source", "author", "published_date", "description", "content",
+]
+
+
+def refresh_articles(spark: SparkSession, feed_responses: DataFrame, page_fetches: DataFrame, out_dir: str) -> DataFrame:
+    """From landed responses and fetches to the cleaned article table, one row per URL.
+
+    Writes ``articles`` (Parquet) and ``articles_csv`` (with a header, in export order)
+    under ``out_dir``, replacing the previous run's, and returns the table as written.
+    """
+    enriched = N.enrich_articles(N.feed_articles(feed_responses), page_fetches)
+    clean = N.clean_articles(enriched, EXPORT_ORDER).select(*REFRESHED_COLUMNS)
+    clean.write.mode("overwrite").parquet(f"{out_dir}/articles")
+    articles = spark.read.parquet(f"{out_dir}/articles")
+    write_csv(articles.orderBy(*EXPORT_ORDER), f"{out_dir}/articles_csv")
+    return articles

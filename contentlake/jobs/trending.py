@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contentlake.plans import landing_audit as A
 from contentlake.plans import trending as T
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,8 @@ def run_trending_job(
     ``trending_rows`` are stored landed lines with ``line_id``. Tables, each replacing
     the previous run's: ``raw`` (untyped lines, never over the typed table),
     ``enriched``, ``duplicates`` (row ids the dedup removes), ``clean``, ``ranked``,
-    ``winners`` and ``country_best``. Returns the counts and the row-count check.
+    ``winners``, ``country_best`` and ``report`` (one row: duplicates removed, row-count
+    check, winners). Returns the counts and the row-count check.
     """
     sink = _Sink(spark, out_dir, database)
     raw = sink.write(T.trending_raw_landing(trending_rows), "raw")
@@ -53,10 +55,17 @@ def run_trending_job(
     duplicates = sink.write(T.duplicate_losers(enriched).select("ideas"), "duplicates")
     clean = sink.write(T.trending_clean(enriched), "clean")
     n_duplicates = duplicates.count()
-    check = T.cleaned_row_count_check(clean, expected_rows).first().asDict()
+    count_check = T.cleaned_row_count_check(clean, expected_rows)
+    check = count_check.first().asDict()
     log.info("trending clean removed %d duplicate rows; row-count check %s", n_duplicates, check)
     ranked = sink.write(T.daily_rank(clean, category_files, year=year, spread=True), "ranked")
     winners = sink.write(T.daily_winners(ranked), "winners")
+    n_winners = winners.count()
+    report = count_check.select(
+        F.lit(n_duplicates).cast("bigint").alias("duplicates_removed"), "row_count", "verdict", "diff_to_expected",
+        F.lit(n_winners).cast("bigint").alias("winners"),
+    )
+    sink.write(report, "report")
     best = sink.write(T.country_best(winners, year), "country_best")
     return {
         "raw_rows": raw.count(),
@@ -64,6 +73,16 @@ def run_trending_job(
         "duplicates_removed": n_duplicates,
         "row_count_check": check,
         "ranked_rows": ranked.count(),
-        "winners": winners.count(),
+        "winners": n_winners,
         "countries": best.select(F.count_distinct("country")).first()[0],
     }
+
+
+def audit_landing(spark: SparkSession, trending_rows: DataFrame, out_dir: str) -> DataFrame:
+    """Audit the landed trending files before a load. Writes ``audit`` (one row per file)
+    and ``quarantine`` (the lines that would stop the load, with their file and offending
+    fields) under ``out_dir``, and returns the audit."""
+    sink = _Sink(spark, out_dir, None)
+    quarantined = sink.write(A.fatal_lines(trending_rows), "quarantine").count()
+    log.info("%d landed lines would stop the load", quarantined)
+    return sink.write(A.landing_audit(trending_rows), "audit")

@@ -357,14 +357,19 @@ def tfidf_vocabulary(counts: DataFrame, docs: DataFrame, max_features: int = 100
 def tfidf_features(docs: DataFrame, stop_words: DataFrame, max_features: int = 1000) -> DataFrame:
     """L2-normalised TF-IDF weights of raw texts over the top ``max_features`` terms:
     path, term, weight (rows with count > 0 only)."""
+    return tfidf_weights(docs, stop_words, max_features).select("path", "term", "weight")
+
+
+def tfidf_weights(docs: DataFrame, stop_words: DataFrame, max_features: int = 1000) -> DataFrame:
+    """As :func:`tfidf_features`, with ``idx``, the term's place in term order from 0."""
     counts = tfidf_counts(docs, stop_words)
     # The vocabulary ends in a limit of max_features rows, so its size is bounded by
     # construction and needs no counting pass before the broadcast.
-    vocab = F.broadcast(tfidf_vocabulary(counts, docs, max_features).select("term", "idf"))
-    raw = counts.join(vocab, "term").select("path", "term", (F.col("tf") * F.col("idf")).alias("w"))
+    vocab = F.broadcast(tfidf_vocabulary(counts, docs, max_features).select("idx", "term", "idf"))
+    raw = counts.join(vocab, "term").select("path", "idx", "term", (F.col("tf") * F.col("idf")).alias("w"))
     # At most max_features rows per document share a window partition.
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("path")))
-    return raw.select("path", "term", (F.col("w") / norm).alias("weight"))
+    return raw.select("path", "idx", "term", (F.col("w") / norm).alias("weight"))
 
 
 # ------------------------------------------------------------------------ word clouds

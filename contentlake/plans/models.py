@@ -12,14 +12,18 @@ only the vocabulary and model parameters reach the driver.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel, LDA, LDAModel
+from pyspark.errors import AnalysisException
+from pyspark.ml.clustering import KMeans, KMeansModel, LDA, LDAModel, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contentlake.operators.similarity import nearest_by_cosine
 from contentlake.plans import corpus as C
 from contentlake.session import bounded_broadcast
 
@@ -41,13 +45,18 @@ def lda_features(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exce
     """
     dictionary = C.corpus_dictionary(docs, stop_words, lemmas, exceptions, keep_n=keep_n)
     vocab = [r["token"] for r in dictionary.orderBy("token_id").select("token").collect()]
+    return count_vectors(docs, stop_words, lemmas, exceptions, vocab), vocab
+
+
+def count_vectors(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exceptions: DataFrame, vocab: list[str]) -> DataFrame:
+    """Per-document counts of the clean tokens in ``vocab``: (path, features)."""
     stream = C.clean_token_stream(docs, stop_words, lemmas, exceptions, 3)
     per_doc = stream.groupBy("path").agg(F.collect_list("token").alias("tokens"))
     per_doc = docs.select("path").join(per_doc, "path", "left").select(
         "path", F.coalesce(F.col("tokens"), F.array().cast("array<string>")).alias("tokens")
     )
     cv = CountVectorizerModel.from_vocabulary(vocab or [""], inputCol="tokens", outputCol="features")
-    return cv.transform(per_doc).select("path", "features"), vocab
+    return cv.transform(per_doc).select("path", "features")
 
 
 def fit_lda(
@@ -109,6 +118,62 @@ def topic_terms(tm: TopicModel, terms: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= terms).select("topic", F.col("rank").cast("int"), "token", F.col("weight").cast("double"))
 
 
+def document_topics(tm: TopicModel) -> DataFrame:
+    """Every document's share of each topic, and whether it is the document's main topic
+    (largest share, ties by smaller topic).
+
+    A document without dictionary tokens has equal shares and no main topic.
+    """
+    k = tm.model.describeTopics(1).count()
+    scored = tm.model.transform(tm.features).select("path", vector_to_array("topicDistribution").alias("shares"))
+    has_tokens = F.aggregate("shares", F.lit(0.0), lambda total, x: total + x) > 0
+    shares = F.when(has_tokens, F.col("shares")).otherwise(F.array_repeat(F.lit(1.0 / k), k))
+    main = F.when(has_tokens, F.array_position("shares", F.array_max("shares")) - 1).otherwise(-1)
+    rows = scored.select("path", main.alias("main"), F.posexplode(shares).alias("topic", "weight"))
+    return rows.select("path", "topic", "weight", (F.col("topic") == F.col("main")).alias("is_main"))
+
+
+def corpus_fingerprint(*tables: DataFrame) -> str:
+    """A name for the content of some tables, whatever the order of their rows."""
+    parts = []
+    for table in tables:
+        row = table.select(F.xxhash64(*table.columns).alias("h")).agg(F.count("h").alias("n"), F.bit_xor("h").alias("x"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s")).first()
+        parts.append(f"{row.n}.{row.x}.{row.s}")
+    return hashlib.sha256("/".join(parts).encode()).hexdigest()[:32]
+
+
+def saved_topic_model(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exceptions: DataFrame, models_dir: str) -> TopicModel:
+    """The topic model of this very corpus and lexicon from ``models_dir``; it is fitted
+    and saved there first if there is none.
+
+    The vocabulary is written last, so a model whose saving was cut short is never used.
+    """
+    spark = docs.sparkSession
+    path = f"{models_dir}/{corpus_fingerprint(docs, stop_words, lemmas, exceptions)}"
+    try:
+        words = spark.read.parquet(f"{path}/vocabulary").orderBy("idx").collect()
+    except AnalysisException:
+        tm = fit_lda(docs, stop_words, lemmas, exceptions)
+        tm.model.write().overwrite().save(f"{path}/model")
+        rows = spark.createDataFrame(list(enumerate(tm.vocabulary)), "idx int, token string")
+        rows.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        return tm
+    vocab = [r["token"] for r in words]
+    features = count_vectors(docs, stop_words, lemmas, exceptions, vocab)
+    return TopicModel(LocalLDAModel.load(f"{path}/model"), vocab, features)
+
+
+# ------------------------------------------------------------------ related documents
+
+
+def related_documents(docs: DataFrame, stop_words: DataFrame, n: int = 5, max_features: int = 1000) -> DataFrame:
+    """The ``n`` most similar other documents of each document, by the cosine of their
+    TF-IDF weights. Every document is compared with all others."""
+    weights = C.tfidf_weights(docs, stop_words, max_features).select(F.col("path").alias("id"), "idx", "weight")
+    near = nearest_by_cosine(weights, max_features, n)
+    return near.select(F.col("id").alias("path"), F.col("rank").cast("int"), F.col("other").alias("related_path"), "similarity")
+
+
 # --------------------------------------------------------------------------- k-means
 
 

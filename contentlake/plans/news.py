@@ -118,6 +118,30 @@ def page_latest_fetch(page_fetches: DataFrame) -> DataFrame:
     )
 
 
+def pages_to_fetch(articles: DataFrame, page_fetches: DataFrame) -> DataFrame:
+    """Article URLs without any successful fetch (status 200), for the next fetch run.
+
+    Each row tells how often the feeds carry the URL and since when, how often it was
+    tried, and how its latest try (by time, then fetch id) ended. Both sides are reduced
+    to one row per URL before they meet, so a URL in very many responses does no harm.
+    """
+    wanted = articles.where(F.col("url") != "").groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_articles"), F.min("requested_at").alias("first_seen_at")
+    )
+    tried = page_fetches.groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.max(F.struct("fetched_at", "fetch_id", "status", "error")).alias("last"),
+        F.coalesce(F.bool_or(F.col("status") == 200), F.lit(False)).alias("fetched"),
+    )
+    return wanted.join(tried, "url", "left").where(~F.coalesce("fetched", F.lit(False))).select(
+        "url", "n_articles", "first_seen_at",
+        F.coalesce("n_fetches", F.lit(0)).cast("bigint").alias("n_fetches"),
+        F.col("last.fetched_at").alias("last_fetched_at"),
+        F.col("last.status").cast("int").alias("last_status"),
+        F.col("last.error").alias("last_error"),
+    )
+
+
 # ----------------------------------------------------------------------------- enrich
 
 
@@ -159,17 +183,17 @@ def article_summaries(enriched: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------------ clean
 
 
-def clean_articles(exports: DataFrame) -> DataFrame:
+def clean_articles(exports: DataFrame, file_order: tuple[str, ...] = ("export_file", "line_no")) -> DataFrame:
     """Fill missing values, keep the first row per URL in file order, parse dates.
 
-    File order is export_file, then line_no. Every NA spelling becomes 'Unknown', so
+    ``file_order`` names the columns that give the order of the rows. Every NA spelling becomes 'Unknown', so
     all URL-less rows collapse into one. published_date becomes a UTC timestamp (NULL
     when it is not ISO 8601 or 'Month D, YYYY').
     """
-    filled = exports.select("export_file", "line_no", *[fill_na_tokens(F.col(c)).alias(c) for c in ARTICLE_TEXT_COLUMNS])
-    first = first_per_group(filled, ["url"], [F.col("export_file").asc(), F.col("line_no").asc()])
+    filled = exports.select(*file_order, *[fill_na_tokens(F.col(c)).alias(c) for c in ARTICLE_TEXT_COLUMNS])
+    first = first_per_group(filled, ["url"], [F.col(c).asc() for c in file_order])
     return first.select(
-        "export_file", "line_no", "title", "url", "source", "author",
+        *file_order, "title", "url", "source", "author",
         parse_instant_utc(F.col("published_date")).alias("published_date"),
         "description", "content",
     )

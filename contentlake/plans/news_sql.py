@@ -120,3 +120,18 @@ SELECT g.day_of_week, g.source,
        CASE WHEN t.day_n IS NULL THEN NULL ELSE coalesce(c.n, 0) END AS n_articles
 FROM grid g LEFT JOIN counts c ON c.day_of_week = g.day_of_week AND c.source IS NOT DISTINCT FROM g.source
 LEFT JOIN totals t ON t.day_of_week = g.day_of_week"""
+
+
+PAGES_TO_FETCH_SQL = FEED_STEPS + """
+, wanted AS (
+  SELECT url, count(*) AS n_articles, min(requested_at) AS first_seen_at
+  FROM articles WHERE url IS NOT NULL AND url <> '' GROUP BY url
+),
+latest AS (
+  SELECT url, fetched_at, status, error FROM page_fetches
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT w.url, w.n_articles, w.first_seen_at, (SELECT count(*) FROM page_fetches f WHERE f.url = w.url) AS n_fetches,
+       l.fetched_at AS last_fetched_at, l.status AS last_status, l.error AS last_error
+FROM wanted w LEFT JOIN latest l ON l.url = w.url
+WHERE NOT EXISTS (SELECT 1 FROM page_fetches f WHERE f.url = w.url AND f.status = 200)"""

@@ -278,7 +278,7 @@ def titles_without_channel(enriched: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------- video reports
 
 
-def _year_range(c: Column, year: int) -> Column:
+def year_range(c: Column, year: int) -> Column:
     """Half-open range test for a calendar year (pushdown-friendly, unlike year())."""
     return (c >= F.lit(dt.date(year, 1, 1))) & (c < F.lit(dt.date(year + 1, 1, 1)))
 
@@ -299,7 +299,7 @@ def keyword_video_counts(clean: DataFrame, keyword: str = "BTS") -> DataFrame:
 
 def monthly_top_video(clean: DataFrame, year: int = 2024) -> DataFrame:
     """Most-viewed row per country and month of ``year``, likes % truncated."""
-    rows = clean.where(_year_range(F.col("trending_date"), year)).withColumn("year_month", F.trunc("trending_date", "month"))
+    rows = clean.where(year_range(F.col("trending_date"), year)).withColumn("year_month", F.trunc("trending_date", "month"))
     order = [
         F.col("view_count").desc_nulls_last(),
         F.col("title").asc_nulls_last(),
@@ -336,6 +336,20 @@ def top_channel(clean: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------ daily ranks
 
 
+def with_report_title(clean: DataFrame, category_files: DataFrame) -> DataFrame:
+    """Add ``cat_title``: the row's category title, or else the category lookup's."""
+    lookup = category_map(category_files).withColumnRenamed("category_title", "map_title")
+    rows = clean.join(bounded_broadcast(lookup, CATEGORY_LOOKUP_MAX_ROWS), ["country", "categoryid"], "left")
+    return rows.withColumn("cat_title", F.coalesce("category_title", "map_title")).drop("map_title")
+
+
+def is_reported(excluded_titles: tuple[str, ...] = ("MUSIC", "ENTERTAINMENT"), excluded_ids: tuple[int, ...] = (10, 24)) -> Column:
+    """Rows with a ``cat_title`` outside the excluded categories (by upper-cased title or
+    by id). A NULL category id makes the test unknown, which is no."""
+    excluded = F.upper("cat_title").isin(list(excluded_titles)) | F.col("categoryid").isin(list(excluded_ids))
+    return F.coalesce(F.col("cat_title").isNotNull() & ~excluded, F.lit(False))
+
+
 def daily_rank(
     clean: DataFrame,
     category_files: DataFrame,
@@ -355,14 +369,8 @@ def daily_rank(
     the ranking is a plain window, which Spark turns into a partial top-n when only the
     first ranks are kept (winners, top ten).
     """
-    lookup = bounded_broadcast(
-        category_map(category_files).withColumnRenamed("category_title", "map_title"), CATEGORY_LOOKUP_MAX_ROWS
-    )
-    rows = clean.where(_year_range(F.col("trending_date"), year)).join(lookup, ["country", "categoryid"], "left")
-    cat_title = F.coalesce(F.col("category_title"), F.col("map_title"))
-    excluded = F.upper(cat_title).isin(list(excluded_titles)) | F.col("categoryid").isin(list(excluded_ids))
-    kept = rows.withColumn("cat_title", cat_title).where(F.col("cat_title").isNotNull() & ~excluded)
-    kept = kept.select(
+    rows = with_report_title(clean.where(year_range(F.col("trending_date"), year)), category_files)
+    kept = rows.where(is_reported(excluded_titles, excluded_ids)).select(
         "country",
         F.col("trending_date").alias("day_dt"),
         F.col("publishedat").alias("pub_dt"),

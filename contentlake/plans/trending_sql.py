@@ -295,3 +295,78 @@ FROM top_ten GROUP BY country"""
 DISTINCT_VIDEOS_EXACT_SQL = TRENDING_STEPS + """
 SELECT country, CAST(date_trunc('month', trending_date) AS DATE) AS year_month, count(DISTINCT video_id) AS approx_videos
 FROM clean GROUP BY 1, 2"""
+
+
+COUNTRY_SPREAD_SQL = TRENDING_STEPS + """
+, debuts AS (
+  SELECT video_id, country, min(trending_date) AS first_day FROM clean WHERE video_id IS NOT NULL GROUP BY ALL
+)
+SELECT a.country AS from_country, b.country AS to_country, count(*) AS shared_videos,
+       count(*) FILTER (WHERE a.first_day < b.first_day) AS led_videos,
+       median(CAST(b.first_day - a.first_day AS DOUBLE)) FILTER (WHERE a.first_day < b.first_day) AS median_lag_days
+FROM debuts a JOIN debuts b ON a.video_id = b.video_id AND a.country <> b.country
+GROUP BY a.country, b.country"""
+
+VIDEO_TRENDING_RUNS_SQL = TRENDING_STEPS + """
+, starts AS (
+  SELECT c.video_id, c.country, c.trending_date AS first_day, c.view_count AS first_views
+  FROM clean c LEFT JOIN clean p
+    ON p.video_id = c.video_id AND p.country = c.country AND p.trending_date = c.trending_date - 1
+  WHERE c.video_id IS NOT NULL AND p.trending_date IS NULL
+),
+ends AS (
+  SELECT c.video_id, c.country, c.trending_date AS last_day, c.view_count AS last_views
+  FROM clean c LEFT JOIN clean n
+    ON n.video_id = c.video_id AND n.country = c.country AND n.trending_date = c.trending_date + 1
+  WHERE c.video_id IS NOT NULL AND n.trending_date IS NULL
+),
+numbered_starts AS (SELECT *, row_number() OVER (PARTITION BY video_id, country ORDER BY first_day) AS run_no FROM starts),
+numbered_ends AS (SELECT *, row_number() OVER (PARTITION BY video_id, country ORDER BY last_day) AS run_no FROM ends)
+SELECT video_id, country, CAST(run_no AS INTEGER) AS run_no, first_day, last_day,
+       CAST(last_day - first_day + 1 AS INTEGER) AS n_days, first_views, last_views, last_views - first_views AS views_gained
+FROM numbered_starts JOIN numbered_ends USING (video_id, country, run_no)"""
+
+NEWCOMER_CHANNELS_SQL = TRENDING_STEPS + f"""
+, titled AS (
+  SELECT c.country, c.channelid, c.categoryid, c.trending_date, coalesce(c.category_title, m.category_title) AS cat_title
+  FROM clean c LEFT JOIN category_map m ON m.country = c.country AND m.categoryid = c.categoryid
+  WHERE c.channelid IS NOT NULL
+),
+shown AS (
+  SELECT DISTINCT country, cat_title, channelid FROM titled
+  WHERE year(trending_date) = 2024 AND cat_title IS NOT NULL
+    AND NOT (upper(cat_title) IN ('MUSIC', 'ENTERTAINMENT') OR categoryid IN (10, 24))
+),
+debuts AS (SELECT country, channelid, min(trending_date) AS debut FROM titled GROUP BY ALL)
+SELECT country, cat_title, count(*) AS channels, count(*) FILTER (WHERE year(debut) = 2024) AS newcomers,
+       {_round_pct("count(*) FILTER (WHERE year(debut) = 2024)", "count(*)")} AS newcomer_pct
+FROM shown JOIN debuts USING (country, channelid) GROUP BY country, cat_title"""
+
+_FIELDS = "video_id, title, publishedat, channelid, channeltitle, categoryid, trending_date, view_count, likes, dislikes, comment_count"
+
+
+def _written_date(col: str) -> str:
+    return f"CASE WHEN regexp_full_match(left({col}, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(left({col}, 10) AS DATE) END"
+
+
+LANDING_AUDIT_SQL = f"""
+WITH lines AS (
+  SELECT *, regexp_extract({_BASE}, '^([^_]*)', 1) AS country,
+         regexp_extract(source_file, '([0-9]{{4}}-[0-9]{{2}})/[^/]*$', 1) AS folder,
+         {_written_date('trending_date')} AS day, {_written_date('publishedat')} AS published
+  FROM trending_rows WHERE regexp_matches({_BASE}, '^([^_/]+)_video_trending_data.*\\.csv$')
+)
+SELECT source_file, country, count(*) AS n_lines, count(*) - count(DISTINCT ROW({_FIELDS})) AS n_repeats,
+       count(*) FILTER (WHERE day IS NULL OR published IS NULL OR TRY_CAST(categoryid AS BIGINT) IS NULL) AS n_fatal,
+       count(*) FILTER (WHERE folder <> '' AND strftime(day, '%Y-%m') < folder) AS n_late,
+       count(*) FILTER (WHERE trim(upper(replace(video_id, '"', ''))) = '#NAME?') AS n_bad_ids,
+       count(*) FILTER (WHERE ({_plain_number('view_count')}) IS NULL OR ({_plain_number('likes')}) IS NULL
+                           OR ({_plain_number('dislikes')}) IS NULL OR ({_plain_number('comment_count')}) IS NULL) AS n_bad_counts,
+       n_fatal = 0 AS loadable
+FROM lines GROUP BY source_file, country"""
+
+TRENDING_JOB_REPORT_SQL = TRENDING_STEPS + """
+SELECT (SELECT count(*) FROM prepared) - count(*) AS duplicates_removed, count(*) AS row_count,
+       CASE WHEN count(*) = 2597494 THEN 'PASS' ELSE 'FAIL' END AS verdict, 2597494 - count(*) AS diff_to_expected,
+       (SELECT count(*) FROM winners) AS winners
+FROM clean"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contentlake.plans import corpus as C
 from contentlake.plans import models as M
+from contentlake.session import shared_folder
 from contentlake.sources.tables import read_table
 
 
@@ -97,8 +98,20 @@ def tfidf_features(spark: SparkSession, folder: str) -> DataFrame:
     return C.tfidf_features(_docs(spark, folder), read_table(spark, folder, "stop_words"))
 
 
+def _topic_model(spark: SparkSession, folder: str) -> M.TopicModel:
+    return M.saved_topic_model(_docs(spark, folder), *_lexicon(spark, folder), f"{shared_folder(spark)}/topic-models")
+
+
 def lda_topics(spark: SparkSession, folder: str) -> DataFrame:
-    return M.lda_topics(_docs(spark, folder), *_lexicon(spark, folder))
+    return M.topic_terms(_topic_model(spark, folder))
+
+
+def document_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return M.document_topics(_topic_model(spark, folder))
+
+
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return M.related_documents(_docs(spark, folder), read_table(spark, folder, "stop_words"))
 
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:

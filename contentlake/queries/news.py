@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contentlake.jobs.news import refresh_articles
 from contentlake.plans import corpus as C
 from contentlake.plans import news as N
+from contentlake.session import new_job_folder
 from contentlake.sources.tables import read_table
 
 
@@ -72,3 +74,12 @@ def weekday_source_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_word_cloud(spark: SparkSession, folder: str) -> DataFrame:
     return C.word_cloud_weights(_clean(spark, folder), ["export_file", "line_no"], "content", read_table(spark, folder, "stop_words"))
+
+
+def pages_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    return N.pages_to_fetch(_articles(spark, folder), read_table(spark, folder, "page_fetches"))
+
+
+def news_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    responses, fetches = read_table(spark, folder, "feed_responses"), read_table(spark, folder, "page_fetches")
+    return refresh_articles(spark, responses, fetches, new_job_folder(spark, "news-refresh"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contentlake.jobs.trending import audit_landing, run_trending_job
 from contentlake.plans import trending as T
+from contentlake.plans import trending_reach as R
 from contentlake.sources.landed import list_landed_files as _list_landed_files
 from contentlake.sources.tables import read_table, read_with_line_id
-from contentlake.session import table_path
+from contentlake.session import new_job_folder, table_path
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,3 +178,25 @@ def winning_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_signals(spark: SparkSession, folder: str) -> DataFrame:
     return T.title_signals(_ranked(spark, folder))
+
+
+def country_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return R.country_spread(_clean(spark, folder))
+
+
+def video_trending_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return R.video_trending_runs(_clean(spark, folder))
+
+
+def newcomer_channels(spark: SparkSession, folder: str) -> DataFrame:
+    return R.newcomer_channels(_clean(spark, folder), _cats(spark, folder))
+
+
+def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_landing(spark, read_table(spark, folder, "trending_rows"), new_job_folder(spark, "landing-audit"))
+
+
+def trending_job_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_job_folder(spark, "trending-job")
+    run_trending_job(spark, _rows(spark, folder), _cats(spark, folder), out)
+    return spark.read.parquet(f"{out}/report")

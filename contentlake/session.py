@@ -3,11 +3,37 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, readable by the whole cluster.
+
+    Only a local session may leave it unset; it then gets a new temporary folder, which
+    the setting keeps for the session's later jobs.
+    """
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; name a folder that all executors share")
+    root = tempfile.mkdtemp(prefix="contentlake-checkpoints-")
+    spark.conf.set(CHECKPOINT_DIR_KEY, root)
+    return root
+
+
+def new_job_folder(spark: SparkSession, name: str) -> str:
+    """A new folder below the shared one, for the tables of one run of a job."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def use_utc(spark: SparkSession) -> None:
     """Date and weekday semantics of the jobs are UTC; pin the session zone."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

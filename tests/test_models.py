@@ -68,3 +68,18 @@ def test_lda_topics_come_from_single_vocabularies(spark, lexicon):
         assert len(firsts) == 1
         covered |= firsts
     assert covered == set("abcde")
+
+
+def test_document_topics_follow_planted_vocabularies(spark, lexicon, scratch_dir):
+    docs, truth = planted_docs(spark)
+    docs = docs.unionByName(spark.createDataFrame([("corpus/empty.pdf", "the")], "path string, text string"))
+    fitted = M.document_topics(M.saved_topic_model(docs, *lexicon, scratch_dir)).collect()
+    again = M.document_topics(M.saved_topic_model(docs, *lexicon, scratch_dir)).collect()
+    mains = {r["path"]: r["topic"] for r in fitted if r["is_main"]}
+    assert mains == {r["path"]: r["topic"] for r in again if r["is_main"]}
+    assert mains.keys() == truth.keys()
+    assert len({(truth[p], t) for p, t in mains.items()}) == len(set(mains.values())) == GROUPS
+    for path in [*truth, "corpus/empty.pdf"]:
+        weights = [r["weight"] for r in fitted if r["path"] == path]
+        assert len(weights) == GROUPS and abs(sum(weights) - 1) < 1e-6
+    assert {r["weight"] for r in fitted if r["path"] == "corpus/empty.pdf"} == {0.2}
