@@ -5,7 +5,8 @@ so equal strings have equal anchors. Neighbouring strings with one anchor form a
 Blocks whose bytes all occur earlier are settled by their hashes. Only the others that share
 their anchor, those at the ends of repeated passages, need the suffix sort: suffixes from
 the anchors on are merge-sorted, each comparison finding the common extension by binary
-search over hashes of prefixes.
+search over hashes of prefixes. A sort needs all blocks of its anchor in one task, so anchors
+with very many blocks take another way: their strings are grouped one by one across tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from contentlake.llm.texthash import PrefixHash, mixed
 ANCHOR_BYTES = 32
 MOST_ROWS = 1_000_000
 BUCKET_ROWS = 40_000
+STRINGS_PER_BATCH = 100_000
 
 
 def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
@@ -165,23 +167,70 @@ def anchored_blocks(documents: DataFrame, length: int) -> DataFrame:
     return documents.mapInArrow(cut, "anchor long, content long, doc_id long, start int, size int, place int")
 
 
-def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
+def crowded_anchors(blocks: DataFrame, most_blocks: int) -> DataFrame:
+    """Anchors with more than about ``most_blocks`` blocks, by a count of one block in 16.
+
+    The count only decides how an anchor's strings are compared, never whether.
+    """
+    counted = blocks.where(F.pmod(F.xxhash64("doc_id", "start"), F.lit(16)) == 0).groupBy("anchor").count()
+    return counted.where(F.col("count") > most_blocks / 16).select("anchor")
+
+
+def repeats_one_by_one(documents: DataFrame, blocks: DataFrame, length: int, work: Workspace) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of every string in the blocks that also starts earlier in them.
+
+    Strings are told apart by 128-bit BLAKE2 digests, for which no two equal ones are known.
+    The earliest of each is found by partial aggregation, so no task needs all of an anchor.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            for doc_id, text, own in zip(*(c.to_pylist() for c in batch.columns)):
+                for b in own:
+                    rows += [(hashlib.blake2b(text[at : at + length], digest_size=16).digest(), doc_id, at) for at in range(b["start"], b["start"] + b["size"])]
+                    if len(rows) >= STRINGS_PER_BATCH:
+                        yield table(rows)
+                        rows = []
+        if rows:
+            yield table(rows)
+
+    def table(rows: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), [pa.binary(), pa.int64(), pa.int32()])], ["string", "doc_id", "start"])
+
+    by_document = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("blocks"))
+    strings = work.save(documents.join(by_document, "doc_id").mapInArrow(digests, "string binary, doc_id long, start int"), "strings")
+    earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = strings.join(work.save(earliest, "earliest"), "string").where("doc_id <> first.doc_id OR start <> first.start")
+    return again.select("doc_id", "start", (F.col("start") + length).alias("end"))
+
+
+def repeated_spans(documents: DataFrame, length: int = 100, most_blocks: int = BUCKET_ROWS) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents with bytes to remove.
 
     Texts are taken as UTF-8 bytes, null as empty; one row stands for each id. A byte is removed if it lies
     in a ``length``-byte string that also starts earlier: in a document with a smaller id, or
     before it in the same one. ``spans`` lists maximal runs (start, end) in order.
+    Anchors with more than about ``most_blocks`` blocks are compared string by string.
     """
     work = Workspace(documents.sparkSession)
     documents = one_row_per_id(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")))
     blocks = work.save(anchored_blocks(documents, length), "blocks")
+    anchored = blocks.where("anchor IS NOT NULL")
+    crowded = work.save(crowded_anchors(anchored, most_blocks), "crowded")
+    has_crowds = not crowded.isEmpty()
+    if has_crowds:
+        in_crowds = anchored.join(F.broadcast(crowded), "anchor", "left_semi")
+        anchored = anchored.join(F.broadcast(crowded), "anchor", "left_anti")
     group = Window.partitionBy("anchor")
     ordered = group.orderBy("content", "doc_id", "start")
     again = F.coalesce(F.lag("content").over(ordered) == F.col("content"), F.lit(False))
-    compared = blocks.where("anchor IS NOT NULL").select("*", again.alias("again"), (F.min("content").over(group) != F.max("content").over(group)).alias("mixed"))
+    compared = anchored.select("*", again.alias("again"), (F.min("content").over(group) != F.max("content").over(group)).alias("mixed"))
     shared = work.save(compared.where("again OR mixed").drop("content"), "shared")
     end = F.col("start") + F.col("size") - 1 + length
     settled = blocks.where("anchor IS NULL").select("doc_id", "start", end.alias("end")).unionByName(shared.where("again").select("doc_id", "start", end.alias("end")))
+    if has_crowds:
+        settled = settled.unionByName(repeats_one_by_one(documents, in_crowds, length, work))
 
     def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
