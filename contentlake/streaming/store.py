@@ -20,6 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Key and folder name of rows without a month; the name that Spark gives a null partition.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
+def month_key(month: dt.date | None) -> str:
+    return NO_MONTH if month is None else str(month)
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,7 +59,8 @@ class MonthPartitionedStore:
 
     New data go to a folder of their own. A small commit file then names every month's
     current folder and all input files merged so far; until it is in place, readers see
-    the table as before, and a batch that was cut short is simply merged again.
+    the table as before, and a batch that was cut short is simply merged again. Rows without
+    a month are kept like those of one more month, named None.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, month_col: str = "month"):
@@ -80,22 +88,22 @@ class MonthPartitionedStore:
         """Names of the input files merged so far."""
         return set(self._last_commit()[1]["inputs"])
 
-    def read(self, months: Iterable[dt.date] | None = None) -> DataFrame:
+    def read(self, months: Iterable[dt.date | None] | None = None) -> DataFrame:
         """The table, or only the folders of ``months`` when given."""
         current = self._last_commit()[1]["months"]
-        wanted = current if months is None else current.keys() & {str(m) for m in months}
+        wanted = current if months is None else current.keys() & {month_key(m) for m in months}
         folders = [f"{self.path}/{current[m]}" for m in sorted(wanted)]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace_months(self, rows: DataFrame, months: list[dt.date], inputs: Iterable[str] = ()) -> None:
+    def replace_months(self, rows: DataFrame, months: list[dt.date | None], inputs: Iterable[str] = ()) -> None:
         """Make ``rows`` the whole content of ``months``; a month without rows becomes empty."""
         batch = f"data/{uuid.uuid4().hex}"
-        keyed = rows.select(*self.schema.fieldNames(), F.col(self.month_col).cast("string").alias("folder"))
+        keyed = rows.select(*self.schema.fieldNames(), F.coalesce(F.col(self.month_col).cast("string"), F.lit(NO_MONTH)).alias("folder"))
         keyed.write.partitionBy("folder").parquet(f"{self.path}/{batch}")
         number, commit = self._last_commit()
-        current = {m: f for m, f in commit["months"].items() if m not in {str(m) for m in months}}
+        current = {m: f for m, f in commit["months"].items() if m not in {month_key(m) for m in months}}
         written = {name.removeprefix("folder="): f"{batch}/{name}" for name in list_dirs(self.spark, f"{self.path}/{batch}") if name.startswith("folder=")}
         self._publish(number + 1, {"months": current | written, "inputs": sorted({*commit["inputs"], *inputs})})
 

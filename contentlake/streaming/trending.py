@@ -94,7 +94,7 @@ class WinnersStore:
         self.store = MonthPartitionedStore(spark, path, WINNERS_SCHEMA)
 
     def refresh(self, clean: CleanTrendingStore, months: list, category_files: DataFrame) -> None:
-        months = [m for m in months if m.year == self.year]
+        months = [m for m in months if m and m.year == self.year]
         if not months:
             return
         rows = clean.store.read(months).select(*TR.ENRICHED_COLUMNS)

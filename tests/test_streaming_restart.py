@@ -69,6 +69,21 @@ def test_winners_stream_updates_past_days_across_restarts(spark, scratch_dir):
     assert got.where(F.col("rk") != 1).count() == 0
 
 
+def test_lines_without_a_trending_date_stay_across_folders(spark, scratch_dir):
+    cats = category_files(spark, {"US": [(20, "Gaming")]})
+    landed, store, cp = (os.path.join(scratch_dir, x) for x in ("landed", "store", "cp"))
+    undated = [{**line(str(7 + i), f"u{i}", "2024-03-01", "9", f"2024-0{3 + i}"), "trending_date": None} for i in range(2)]
+    land(spark, FIRST + undated[:1], f"{landed}/2024-03")
+    land(spark, SECOND + undated[1:], f"{landed}/2024-04")
+    merged = ST.merge_landed_folders(spark, landed, cats, f"{store}/merge")
+    batch = T.trending_clean(T.trending_ingest(trending_rows(spark, FIRST + SECOND + undated), cats))
+    cols = [c for c in T.ENRICHED_COLUMNS if c != "ideas"]
+    _same(merged.select(cols), batch.select(cols))
+    assert {r["video_id"] for r in merged.where("trending_date IS NULL").collect()} == {"u0", "u1"}
+    ST.start_daily_winners_stream(spark, f"{landed}/*", cats, f"{store}/stream", cp, files_per_batch=1).awaitTermination()
+    assert {r["video_id"] for r in ST.daily_winners_table(spark, f"{store}/stream").collect()} == {"b", "c", "e"}
+
+
 def test_feed_stream_late_response_becomes_first(spark, scratch_dir):
     import datetime as dt
     import json
