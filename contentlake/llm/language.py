@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contentlake.llm.samples import sample_ids, with_texts
+from contentlake.llm.samples import sample_ids_per, with_texts
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -62,8 +62,9 @@ def most_frequent(keys: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray
 def fit_profiles(documents: DataFrame, training: DataFrame, size: int = 400, sample_rows: int = 20_000) -> Profiles:
     """Learn one profile per language from ``training`` (doc_id, lang).
 
-    Rows without a language, and those beyond the ``sample_rows`` lowest by a hash of the
-    id, are left out. If no training text has a letter, there are no profiles.
+    Rows without a language are left out. A language with over ``sample_rows`` rows learns
+    from about as many of them, chosen by a hash of the id; rarer ones learn from all. If no
+    training text has a letter, there are no profiles.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,7 +76,7 @@ def fit_profiles(documents: DataFrame, training: DataFrame, size: int = 400, sam
                     n = np.bincount(place, np.concatenate([c for _, c in found]), len(keys))
                     yield pd.DataFrame({"lang": lang, "gram": keys.view(np.int64), "n": n.astype(np.int64)})
 
-    chosen = sample_ids(training.where("lang IS NOT NULL").select("doc_id", "lang"), sample_rows)
+    chosen = sample_ids_per(training.where("lang IS NOT NULL").select("doc_id", "lang"), "lang", sample_rows)
     counts = with_texts(documents, chosen).select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     ranked = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", F.row_number().over(order) - 1)

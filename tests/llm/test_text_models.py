@@ -35,6 +35,16 @@ def test_language_of_held_out_texts(spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {*range(60), 903}
 
 
+def test_rare_language_keeps_its_profile_in_a_bounded_sample(spark):
+    texts = [(i, prose("bb" if i % 100 == 7 else "aa", 60, i)) for i in range(400)]
+    docs = documents(spark, texts)
+    training = spark.createDataFrame([(i, "bb" if i % 100 == 7 else "aa") for i, _ in texts], "doc_id long, lang string")
+    profiles = language.fit_profiles(docs, training, sample_rows=4)
+    assert profiles.languages == ["aa", "bb"]
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, profiles).collect()}
+    assert all(found[i] == ("bb" if i % 100 == 7 else "aa") for i, _ in texts)
+
+
 def test_language_without_training_rows(spark):
     docs = documents(spark, ODD)
     profiles = language.fit_profiles(docs, spark.createDataFrame([], "doc_id long, lang string"))
