@@ -10,6 +10,7 @@ rejected. Everything is plain DataFrame work on counts per template.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,13 +54,13 @@ def longest_rule(rules: list[UrlRule], value: str) -> Column:
 
 
 def templates(shapes: DataFrame, work: Workspace, depth: int, most_branches: int, pages_per_branch: float, significance: float) -> DataFrame:
-    """Replace segments by wildcards, level by level from the root.
+    """Replace segments by wildcards, level by level from the root to the deepest path.
 
     ``shapes`` has a row per ``host`` and ``segments`` with counts ``n``, ``blocked`` and
     ``labelled``; the result adds ``template``, an array.
     """
     counts = [F.sum(c).alias(c) for c in ("n", "blocked", "labelled")]
-    shapes = shapes.withColumn("template", F.array().cast("array<string>"))
+    shapes, finished = shapes.withColumn("template", F.array().cast("array<string>")), []
     for level in range(depth):
         segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
         rows = shapes.withColumn("segment", segment)
@@ -72,35 +73,51 @@ def templates(shapes: DataFrame, work: Workspace, depth: int, most_branches: int
         kept = F.when((F.col("segment") != "") & (varies | alike), F.lit(WILDCARD)).otherwise(F.col("segment"))
         decided = branch.join(parent, ["host", "template"]).select("host", "template", "segment", kept.alias("kept"))
         rows = rows.join(decided, ["host", "template", "segment"]).withColumn("template", F.when(F.col("kept") == "", F.col("template")).otherwise(F.array_append("template", F.col("kept"))))
-        shapes = work.save(rows.drop("segment", "kept"), f"templates-{level}")
-    return shapes
+        rows = work.save(rows.drop("segment", "kept"), f"templates-{level}")
+        finished.append(rows.where(F.size("segments") == level))
+        shapes = rows.where(F.size("segments") > level)
+    return reduce(DataFrame.unionByName, finished, shapes)
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], depth: int = 3, most_branches: int = 50, pages_per_branch: float = 3.0, significance: float = 2.0, smoothing: float = 4.0, reject_at: float = 0.6) -> DataFrame:
+def purities(tree: DataFrame, work: Workspace, depth: int, overall: Column, smoothing: float) -> DataFrame:
+    """Add ``purity``, smoothed towards the parent's at every level down to a template's end.
+
+    A template that goes on below its end is last smoothed by its own pages alone.
+    """
+    rate, finished = overall, []
+    for level in range(depth + 1):
+        prefix, ends = F.slice("template", 1, level), F.size("template") == level
+        own = [F.coalesce(F.sum(F.when(ends, F.col(c))), F.lit(0)).alias(f"own_{c[0]}") for c in ("blocked", "labelled")]
+        nodes = tree.groupBy("host", prefix.alias("prefix")).agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"), F.max(~ends).alias("goes_on"), *own)
+        below = (F.col("b") + smoothing * rate) / (F.col("l") + smoothing)
+        alone = (F.col("own_b") + smoothing * below) / (F.col("own_l") + smoothing)
+        joined = tree.withColumn("prefix", prefix).join(nodes, ["host", "prefix"])
+        tree = joined.withColumn("purity", F.when(ends & F.col("goes_on"), alone).otherwise(below)).drop("prefix", *nodes.columns[2:])
+        tree, rate = work.save(tree, f"purity-{level}"), F.col("purity")
+        finished.append(tree.where(ends))
+        tree = tree.where(~ends)
+    return reduce(DataFrame.unionByName, finished)
+
+
+def judge_urls(pages: DataFrame, rules: list[UrlRule], most_branches: int = 50, pages_per_branch: float = 3.0, significance: float = 2.0, smoothing: float = 4.0, reject_at: float = 0.6) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` of every page.
 
     ``rule`` is the longest fitting one; its verdict stands. Other pages are blocked if
     their template's smoothed share of blocked pages is at least ``reject_at``. Digits in a
-    segment always vary, and segments below ``depth`` don't count. Segments of one parent
-    are taken to vary if there are over ``most_branches`` of them with fewer than
-    ``pages_per_branch`` pages each on average. A null URL, or one without ``://``, has an
+    segment always vary. Segments of one parent are taken to vary if there are over
+    ``most_branches`` of them with fewer than ``pages_per_branch`` pages each on average. A null URL, or one without ``://``, has an
     empty host and path and is judged by the overall share. One row per input row.
     """
     work = Workspace(pages.sparkSession)
-    segments = F.slice(F.filter(F.split(F.regexp_replace("path", "[0-9]+", WILDCARD), "/"), lambda s: s != ""), 1, depth)
+    segments = F.filter(F.split(F.regexp_replace("path", "[0-9]+", WILDCARD), "/"), lambda s: s != "")
     judged = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     judged = judged.withColumns({"rule": longest_rule(rules, "text"), "decided": longest_rule(rules, "verdict"), "segments": segments})
     blocked = F.sum((F.col("decided") == "block").cast("long"))
     shapes = work.save(judged.groupBy("host", "segments").agg(F.count("*").alias("n"), F.coalesce(blocked, F.lit(0)).alias("blocked"), F.count("decided").alias("labelled")), "shapes")
+    overall = shapes.agg(F.sum("blocked"), F.sum("labelled"), F.max(F.size("segments"))).first()
+    depth = overall[2] or 0
     tree = templates(shapes, work, depth, most_branches, pages_per_branch, significance)
-    overall = shapes.agg(F.sum("blocked"), F.sum("labelled")).first()
-    rate = F.lit((overall[0] or 0) / (overall[1] or 1))
-    for level in range(depth + 1):
-        prefix = F.slice("template", 1, level)
-        nodes = tree.groupBy("host", prefix.alias("prefix")).agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"))
-        smoothed = (F.col("b") + smoothing * rate) / (F.col("l") + smoothing)
-        tree = tree.withColumn("prefix", prefix).join(nodes, ["host", "prefix"]).withColumn("purity", smoothed).drop("prefix", "b", "l")
-        tree, rate = work.save(tree, f"purity-{level}"), F.col("purity")
+    tree = purities(tree, work, depth, F.lit((overall[0] or 0) / (overall[1] or 1)), smoothing)
     found = tree.select("host", "segments", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "purity")
     learned = F.when(F.col("purity") >= reject_at, "block").otherwise("allow")
     return judged.join(found, ["host", "segments"]).select("page_id", "host", "path", "rule", F.coalesce("decided", learned).alias("verdict"), "template", "purity")

@@ -24,6 +24,16 @@ def test_rules_and_learned_templates(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_branches_below_the_third_segment_are_told_apart(spark):
+    rules = [UrlRule("a.org", "/x/y/z/bad/s/1", "block"), UrlRule("a.org", "/x/y/z/good/s/1", "allow")]
+    urls = [f"http://a.org/x/y/z/{kind}/s/{i}" for kind in ("bad", "good") for i in [*range(100, 130), 2]] + ["http://a.org/x"]
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    found = {urls[r["page_id"]]: r for r in url_filter.judge_urls(pages, rules).collect()}
+    assert len(found) == len(urls)
+    assert found["http://a.org/x/y/z/bad/s/2"]["verdict"] == "block" and found["http://a.org/x/y/z/good/s/2"]["verdict"] == "allow"
+    assert found["http://a.org/x/y/z/bad/s/2"]["template"] == "/*/*/*/bad/*/*"
+
+
 def test_page_layout():
     page = html_text.page_text
     assert page("<title>t</title><p>one<p>two &amp; <b>bold</b><div hidden>x</div><span style='display: none'>y</span>") == "one\n\ntwo & bold"
