@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title datalist object audio video canvas svg iframe select".split())
+# What may stand in a head, and elements there that may hold other tags.
+IN_HEAD = frozenset("head base link meta title style script noscript template".split())
+HEAD_PARTS = {"title", "noscript", "template"}
 # Elements that a browser sets apart: with a blank line, or only on lines of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCK = SPACED | frozenset("html body div section article aside nav header footer main form fieldset address li dt dd tr caption figcaption hr details summary".split())
@@ -39,7 +42,7 @@ class Node:
         self.tag, self.attrs, self.children = tag, attrs, []
 
     def hidden(self) -> bool:
-        return self.tag in HIDDEN or "hidden" in self.attrs or self.attrs.get("aria-hidden") == "true" or bool(INVISIBLE_STYLE.search(self.attrs.get("style") or ""))
+        return self.tag in HIDDEN or "hidden" in self.attrs or bool(INVISIBLE_STYLE.search(self.attrs.get("style") or ""))
 
 
 class TreeBuilder(HTMLParser):
@@ -66,8 +69,12 @@ class TreeBuilder(HTMLParser):
             self.close_through({"p"}, {"td", "th", "li", "div", "table", "button"})
         if tag in ("body", "div", "p", "main", "article"):
             self.close_through({"head"}, set())
+        elif tag not in IN_HEAD:
+            self.close_through({"head"}, HEAD_PARTS)
         if tag in IMPLIED_END:
             self.close_through(*IMPLIED_END[tag])
+        if tag in ("td", "th") and next((n.tag for n in reversed(self.open) if n.tag in ("tr", "table")), "") == "table":
+            self.handle_starttag("tr", [])
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
         if tag not in VOID:
@@ -83,6 +90,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and BLANKS.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

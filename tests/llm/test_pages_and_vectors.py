@@ -44,6 +44,15 @@ def test_page_layout():
     assert page("<div>" * 5000 + "deep") == "deep"
 
 
+def test_text_stays_where_tags_are_omitted():
+    page = html_text.page_text
+    assert page("<head><title>t</title><h1>one</h1><span>two</span>") == "one\n\ntwo"
+    assert page("<head><meta charset=x>\n<title>t <b>u</b></title> one <p>two") == "one\n\ntwo"
+    assert page("<head><noscript><img alt=x></noscript><style>a</style></head>one") == "one"
+    assert page("<table><td>a<td>b<tr><td>c<td>d</table>") == page("<table><tbody><th>a<th>b<tr><td>c<td>d</table>") == "a  b\nc  d"
+    assert page("<p aria-hidden='true'>seen") == "seen"
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "<p>a", "x"), (1, "<p>a", "x"), (2, None, "x")], "page_id long, html string, text string")
     assert sorted(tuple(r) for r in html_text.extract_text(pages).collect()) == [(1, "a"), (1, "a"), (2, "")]
