@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlake.llm import decontaminate, html_text, language, near_duplicates, neighbours, packing, quality, repeats, toxicity, url_filter
+from contentlake.llm import decontaminate, html_text, language, near_duplicates, neighbours, packing, phrases, quality, repeats, toxicity, url_filter, vector_links, whitening
 from contentlake.llm.samples import fold
 from contentlake.llm.url_filter import UrlRule
 
@@ -82,3 +82,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 100-byte strings that occur earlier."""
     return repeats.removal_digests(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the first eight components of all."""
+    found = whitening.whiten_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with one label and a cosine of at least 0.98."""
+    return vector_links.link_vectors(table(spark, folder, "embeddings"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words."""
+    return phrases.collocations(table(spark, folder, "documents"))
