@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from contentlake.llm import decontaminate, html_text, language, near_duplicates, neighbours, packing, phrases, quality, repeats, toxicity, url_filter, vector_links, whitening
 from contentlake.llm.samples import fold
+from contentlake.llm.storage import use_small_batches
 from contentlake.llm.url_filter import UrlRule
 
 URL_RULES = [
@@ -24,6 +25,7 @@ URL_RULES = [
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -8,6 +8,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+BATCH_KEY, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of a few megabytes, however long the texts are.
+
+    By default a batch may have 10,000 rows. Workers live on between jobs and keep the
+    memory of their largest batch.
+    """
+    spark.conf.set(BATCH_KEY, str(BATCH_BYTES))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +44,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession):
+        use_small_batches(spark)
         self.spark = spark
         self.folder = f"{shared_folder(spark).rstrip('/')}/llm-{uuid.uuid4().hex}"
 
