@@ -9,6 +9,8 @@ profile length. The nearest profile names the language.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlake.llm.samples import sample_ids_per, with_texts
+from contentlake.llm.storage import use_small_batches
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+# Word characters also include numbers that are not digits, such as fractions and circled ones.
+OTHER_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl"))
+LETTERS = re.compile(rf"[^\W\d_{OTHER_NUMBERS}]+")
 LONGEST_GRAM = 4
 
 
@@ -76,6 +81,7 @@ def fit_profiles(documents: DataFrame, training: DataFrame, size: int = 400, sam
                     n = np.bincount(place, np.concatenate([c for _, c in found]), len(keys))
                     yield pd.DataFrame({"lang": lang, "gram": keys.view(np.int64), "n": n.astype(np.int64)})
 
+    use_small_batches(documents.sparkSession)
     chosen = sample_ids_per(training.where("lang IS NOT NULL").select("doc_id", "lang"), "lang", sample_rows)
     counts = with_texts(documents, chosen).select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")

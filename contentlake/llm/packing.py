@@ -36,9 +36,9 @@ def byte_of_letter() -> dict[str, int]:
 def load_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     """A fast encoder with the ids of a byte-level BPE file whose merges are in order of id."""
     tokenizer, letters = Tokenizer.from_file(tokenizer_file), byte_of_letter()
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    special = {t.content: number for number, t in tokenizer.get_added_tokens_decoder().items()}
     ranks = {bytes(letters[c] for c in token): number for token, number in tokenizer.get_vocab().items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -47,7 +47,7 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, capacity) for start in range(first, n_tokens, capacity))]
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int, with_ids: bool = False) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int, with_ids: bool, special_as_text: bool) -> DataFrame:
     """Pieces of every document's token ids, each document followed by ``end_id``.
 
     ``task`` and ``nth`` number the pieces of one length within the task that made them.
@@ -56,11 +56,12 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, task = load_encoding(tokenizer_file), TaskContext.get().partitionId()
+        encode = encoding.encode_ordinary if special_as_text else lambda text: encoding.encode(text, allowed_special="all")
         made = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                data = array("I", [*encoding.encode_ordinary(text or ""), end_id]).tobytes()
+                data = array("I", [*encode(text or ""), end_id]).tobytes()
                 for piece, (start, length) in enumerate(cut(len(data) // 4, capacity)):
                     own = data[4 * start : 4 * (start + length)]
                     rows.append((doc_id, piece, start, length, zlib.crc32(own), task, made[length], own if with_ids else None))
@@ -71,26 +72,42 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(tokenize, schema)
 
 
-def exact_fill(gap: int, left: np.ndarray) -> tuple[int, ...] | None:
-    """One, two or three available lengths that add up to ``gap``, the largest first."""
-    if left[gap] > 0:
-        return (gap,)
+class SumIndex:
+    """Which one, two or three of the available lengths add up to a sum.
 
-    def pair(total: int) -> tuple[int, int] | None:
-        small = np.arange(1, total // 2 + 1)
-        fits = (left[small] > 0) & (left[total - small] > 0) & ((2 * small != total) | (left[small] > 1))
-        at = np.flatnonzero(fits)
-        return (int(total - small[at[0]]), int(small[at[0]])) if len(at) else None
+    For every sum it remembers the first pair and the first third length not yet ruled out.
+    Lengths only run out, so an entry passed once never has to be looked at again.
+    """
 
-    if found := pair(gap):
-        return found
-    for third in np.flatnonzero(left[: gap // 3 + 1] > 0)[::-1]:
-        left[third] -= 1
-        found = pair(gap - int(third))
-        left[third] += 1
-        if found:
-            return (*found, int(third))
-    return None
+    def __init__(self, left: np.ndarray):
+        self.left = left
+        self.small = np.ones(len(left), np.int64)
+        self.third = np.arange(len(left)) // 3
+
+    def pair(self, total: int, used: tuple[int, ...]) -> tuple[int, int] | None:
+        """Two lengths that are available besides those in ``used``."""
+        left, small = self.left, int(self.small[total])
+        while 2 * small <= total and not (left[small] and left[total - small]):
+            small += 1
+        self.small[total] = small
+        for small in range(small, total // 2 + 1):
+            found = (total - small, small)
+            if all(left[n] >= (*found, *used).count(n) for n in found):
+                return found
+        return None
+
+    def fill(self, gap: int, used: tuple[int, ...]) -> tuple[int, ...] | None:
+        """One, two or three lengths that exactly fill the gap."""
+        if self.left[gap] > used.count(gap):
+            return (gap,)
+        if found := self.pair(gap, used):
+            return found
+        while self.third[gap] and not self.left[self.third[gap]]:
+            self.third[gap] -= 1
+        for third in range(int(self.third[gap]), 0, -1):
+            if self.left[third] > used.count(third) and (found := self.pair(gap - third, (*used, third))):
+                return (*found, third)
+        return None
 
 
 def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
@@ -103,11 +120,10 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     if left[capacity]:
         plan.append(((capacity,), int(left[capacity])))
         left[capacity] = 0
+    sums = SumIndex(left)
     for length in range(capacity - 1, 0, -1):
         while left[length] > 0:
-            left[length] -= 1
-            found = exact_fill(capacity - length, left)
-            left[length] += 1
+            found = sums.fill(capacity - length, (length,))
             if not found:
                 break
             content = (length, *found)
@@ -154,16 +170,20 @@ def slots(plan: list[tuple[tuple[int, ...], int]], capacity: int) -> dict[str, n
     return {"key": key, "sequence": first, "offset": offset}
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 1024, with_ids: bool = False) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 1024, with_ids: bool = False, special_as_text: bool = False) -> DataFrame:
     """Place every document's tokens in sequences of at most ``capacity`` tokens.
 
     Returns a row per piece: ``doc_id``, ``piece``, ``start`` (the document's tokens before
     it), ``length``, ``ids_crc32``, ``sequence_id``, ``offset``, and ``ids`` if asked for.
     Null and empty texts hold ``end_id`` alone; repeated rows are packed each. Only documents
     longer than the capacity are cut. ``tokenizer_file`` must be readable on all executors.
+
+    A text that holds the name of one of the tokenizer's control tokens, such as its end of text, gets that
+    token's id there. ``special_as_text`` gives it the ids of ordinary letters instead, so that no
+    document can fake a control token in training data.
     """
     work = Workspace(documents.sparkSession)
-    pieces = work.save(token_pieces(documents, tokenizer_file, end_id, capacity, with_ids), "pieces")
+    pieces = work.save(token_pieces(documents, tokenizer_file, end_id, capacity, with_ids, special_as_text), "pieces")
     made = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     counts = np.zeros(capacity + 1, np.int64)
     for row in made.groupBy("length").agg(F.sum("n").alias("n")).collect():

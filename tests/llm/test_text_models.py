@@ -8,7 +8,7 @@ from contentlake.llm import language, quality, toxicity
 
 # Made-up syllables for two languages, and made-up insults of one of them.
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schr", "ung", "eit", "ver"]}
-ODD = [(900, None), (901, ""), (902, "12 !? 34"), (903, "ka" * 50_000)]
+ODD = [(900, None), (901, ""), (902, "12 !? 34 \u00bd \u00b2\u2460 \u2167"), (903, "ka" * 50_000)]
 
 
 def prose(lang, n, seed):
