@@ -1,6 +1,9 @@
 """URL verdicts, page texts and nearest neighbours on small made-up rows."""
 
+import time
+
 import numpy as np
+import pytest
 
 from contentlake.llm import html_text, neighbours, url_filter
 from contentlake.llm.url_filter import UrlRule
@@ -53,6 +56,32 @@ def test_text_stays_where_tags_are_omitted():
     assert page("<p aria-hidden='true'>seen") == "seen"
 
 
+def test_malformed_markup_keeps_the_text():
+    page = html_text.page_text
+    assert page("<p>a<![foo[x]]>b<p>c") == "ab\n\nc"
+    assert page("<p>a<![endif]-->b<!DOCTYPE [ <p>c").startswith("a")
+    assert page(f"<ol start={'9' * 5000}><li>a</ol>") == "1. a"
+    assert page("<table><tr><td>left<td>right<td><table><tr><td>in<td>ner</table></table>") == "left  right\n\nin  ner"
+    assert page("<table>loose<tr><td>a<td>b</table>") == page("<table><tr><span>loose</span><td>a<td>b</table>") == "loose\n\na  b"
+    assert page("<select><option>one<option selected>two<option>three</select>") == "two"
+    assert page("<p>a<!-- <p>b > c") == page("<p>a<i x='") == "a"
+    assert page("<select><optgroup><option>one<option>two</select> x") == "one x"
+
+
+def test_spanning_cells_keep_columns_aligned():
+    page = html_text.page_text
+    assert page("<table><tr><td colspan=2>ab<td>c<tr><td>long<td>d<td>e</table>") == "ab       c\nlong  d  e"
+    assert page("<table><tr><td rowspan=2>ab<td>c<tr><td>e<tr><td>f<td>g</table>") == "ab  c\n    e\nf   g"
+    assert page("<table><tr><td colspan=0>a<td colspan=99999999999999999999>b<td rowspan=x>c</table>") == "a  b  c"
+
+
+@pytest.mark.parametrize("part", ["<b>", "<b>x</i>", "<li>x", "<table><td>", "x ", "<p>word <i>x</i> ", "<tr><td>x", "<table>x", "<!-- ", "<![", "<a ", "</", "<?", "&amp"])
+def test_time_grows_with_the_page(part):
+    began = time.perf_counter()
+    html_text.page_text("<div>" + part * (2_800_000 // len(part) // 8))
+    assert time.perf_counter() - began < 5
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "<p>a", "x"), (1, "<p>a", "x"), (2, None, "x")], "page_id long, html string, text string")
     assert sorted(tuple(r) for r in html_text.extract_text(pages).collect()) == [(1, "a"), (1, "a"), (2, "")]
