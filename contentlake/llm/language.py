@@ -9,8 +9,6 @@ profile length. The nearest profile names the language.
 from __future__ import annotations
 
 import re
-import sys
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,9 +21,7 @@ from contentlake.llm.samples import sample_ids_per, with_texts
 from contentlake.llm.storage import use_small_batches
 
 UNDETERMINED = "und"
-# Word characters also include numbers that are not digits, such as fractions and circled ones.
-OTHER_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl"))
-LETTERS = re.compile(rf"[^\W\d_{OTHER_NUMBERS}]+")
+WORDS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 
 
@@ -39,12 +35,18 @@ class Profiles:
     size: int
 
 
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters. Word characters also include numbers that are no digits, such as fractions."""
+    runs = WORDS.findall(text)
+    return runs if "".join(runs).isalpha() else "".join(c if c.isalpha() else " " for c in text).split()
+
+
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct 1- to 4-gram keys of a text's lower-cased letters, and their counts.
 
     Every run of other characters counts as one blank. Keys are 64-bit polynomial hashes.
     """
-    words = LETTERS.findall(text.lower())
+    words = letter_runs(text.lower())
     if not words:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
