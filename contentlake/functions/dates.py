@@ -25,9 +25,9 @@ def strict_date_prefix(c: Column, what: str) -> Column:
 # ISO 8601 as written by exports: a date, optionally a time with 'T' or a space,
 # optional seconds and fraction, optional 'Z' or numeric offset.
 _ISO = (
-    r"^(\d{4}-\d{2}-\d{2})"                    # 1 date
+    r"\A(\d{4}-\d{2}-\d{2})"                   # 1 date
     r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?"  # 2 hh:mm, 3 :ss.fff
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"            # 4 zone
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"           # 4 zone
 )
 
 # English month names, in calendar order, for 'Month D, YYYY' dates.
@@ -35,7 +35,7 @@ MONTH_NAMES = [
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
 ]
-_MONTH_DAY_YEAR = r"^(" + "|".join(MONTH_NAMES) + r") ([0-9]{1,2}), ([0-9]{4})$"
+_MONTH_DAY_YEAR = r"\A(" + "|".join(MONTH_NAMES) + r") ([0-9]{1,2}), ([0-9]{4})\z"
 
 
 def parse_instant_utc(c: Column) -> Column:

@@ -10,6 +10,7 @@ Scale notes
 -----------
 * Tokens are split in the JVM (``regexp_extract_all``) and exploded; counts are hash
   aggregates with partial aggregation, so a very common token costs one row per task.
+* Raw statistics count words page by page and shuffle only the words at page borders, never texts.
 * Stop words, lemmas and the TF-IDF vocabulary are joined as broadcasts whose size is
   checked against a bound derived from the fixed lexicon tables or the vocabulary size.
 * A document is one row, so its tokens are exploded in one task; kept-token positions
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlake.functions.text import clean_token, is_letters, raw_tokens
+from contentlake.operators.pages import document_sizes, one_copy_per_page, page_words
 from contentlake.operators.ranking import top_k
 from contentlake.operators.stats import box_summary, gaussian_kde, histogram, share_within
 from contentlake.session import bounded_broadcast
@@ -65,68 +67,68 @@ def corpus_extract(pdf_pages: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------- raw statistics
 
 
-def document_lengths(docs: DataFrame) -> DataFrame:
+def corpus_pages(pdf_pages: DataFrame) -> DataFrame:
+    """The pages of the corpus PDFs, each once; input of the raw statistics below."""
+    return one_copy_per_page(pdf_pages.where(F.col("path").rlike(CORPUS_PDF)).select("path", "page_no", "text"))
+
+
+def document_lengths(pages: DataFrame) -> DataFrame:
     """Raw words per document (empty documents give 0)."""
-    return docs.select("path", F.size(raw_tokens(F.col("text"))).cast("bigint").alias("n_words"))
+    return document_sizes(pages).select("path", F.col("n_words").cast("bigint"))
 
 
-def corpus_stats(docs: DataFrame) -> DataFrame:
+def corpus_stats(pages: DataFrame) -> DataFrame:
     """Documents, characters (texts joined by single spaces) and raw words."""
     n = F.count(F.lit(1))
-    return docs.agg(
+    return document_sizes(pages).agg(
         n.alias("num_documents"),
-        (F.coalesce(F.sum(F.length("text")), F.lit(0)) + F.greatest(n - 1, F.lit(0))).cast("bigint").alias("total_characters"),
-        F.coalesce(F.sum(F.size(raw_tokens(F.col("text")))), F.lit(0)).cast("bigint").alias("total_words"),
+        (F.coalesce(F.sum("n_chars"), F.lit(0)) + F.greatest(n - 1, F.lit(0))).cast("bigint").alias("total_characters"),
+        F.coalesce(F.sum("n_words"), F.lit(0)).cast("bigint").alias("total_words"),
     )
 
 
-def raw_token_rows(docs: DataFrame) -> DataFrame:
-    """One row per raw token occurrence: path, token."""
-    return docs.select("path", F.explode(raw_tokens(F.col("text"))).alias("token"))
-
-
-def term_frequencies(docs: DataFrame) -> DataFrame:
+def term_frequencies(pages: DataFrame) -> DataFrame:
     """Corpus-wide occurrences of every raw token (exact, case-sensitive)."""
-    return raw_token_rows(docs).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    return page_words(pages).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def top_raw_words(docs: DataFrame, n: int = 20) -> DataFrame:
+def top_raw_words(pages: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most frequent raw tokens, ties by token in code-point order."""
-    out = top_k(term_frequencies(docs), [F.col("n").desc(), F.col("word").asc()], n)
+    out = top_k(term_frequencies(pages), [F.col("n").desc(), F.col("word").asc()], n)
     return out.select(F.col("rk").cast("int"), "word", "n")
 
 
-def top_word_share(docs: DataFrame, n: int = 8) -> DataFrame:
+def top_word_share(pages: DataFrame, n: int = 8) -> DataFrame:
     """Each of the ``n`` most frequent raw tokens' percentage within those ``n``."""
-    return share_within(top_raw_words(docs, n), "n", places=1).select("rk", "word", "n", "pct")
+    return share_within(top_raw_words(pages, n), "n", places=1).select("rk", "word", "n", "pct")
 
 
-def top_raw_words_approx(docs: DataFrame, n: int = 20, tracked: int = 10_000) -> DataFrame:
+def top_raw_words_approx(pages: DataFrame, n: int = 20, tracked: int = 10_000) -> DataFrame:
     """Approximate top-``n`` raw tokens from a sketch of at most ``tracked`` counters."""
-    top = raw_token_rows(docs).agg(F.expr(f"approx_top_k(token, {n}, {tracked})").alias("top"))
+    top = page_words(pages).agg(F.expr(f"approx_top_k(token, {n}, {tracked})").alias("top"))
     found = top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("n"))
     order = Window.orderBy(F.col("n").desc(), F.col("word").asc())
     return found.select(F.row_number().over(order).cast("int").alias("rk"), "word", F.col("n").cast("bigint"))
 
 
-def word_length_histogram(docs: DataFrame, bins: int = 20) -> DataFrame:
+def word_length_histogram(pages: DataFrame, bins: int = 20) -> DataFrame:
     """Histogram of raw token lengths (code points) over all token occurrences."""
-    return histogram(raw_token_rows(docs).select(F.length("token").alias("len")), "len", bins)
+    return histogram(page_words(pages).select(F.length("token").alias("len")), "len", bins)
 
 
-def document_length_histogram(docs: DataFrame, bins: int = 30) -> DataFrame:
+def document_length_histogram(pages: DataFrame, bins: int = 30) -> DataFrame:
     """Histogram of words per document."""
-    return histogram(document_lengths(docs), "n_words", bins)
+    return histogram(document_lengths(pages), "n_words", bins)
 
 
-def document_length_density(docs: DataFrame, points: int = 200) -> DataFrame:
+def document_length_density(pages: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density of words per document on a 200-point grid."""
-    return gaussian_kde(document_lengths(docs), "n_words", points)
+    return gaussian_kde(document_lengths(pages), "n_words", points)
 
 
-def document_length_summary(docs: DataFrame) -> DataFrame:
+def document_length_summary(pages: DataFrame) -> DataFrame:
     """Mean, quartiles and whiskers of words per document."""
-    return box_summary(document_lengths(docs), "n_words")
+    return box_summary(document_lengths(pages), "n_words")
 
 
 # ---------------------------------------------------------------------------- cleaning

@@ -18,7 +18,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlake.functions.dates import parse_instant_utc
@@ -80,6 +80,24 @@ def feed_articles(feed_responses: DataFrame) -> DataFrame:
     )
 
 
+def headline_history(articles: DataFrame) -> DataFrame:
+    """Versions of every article's headline, in the order in which the feeds showed them.
+
+    A version is a longest series of successive rows of a URL with one title; a title that
+    returns is a new version. It holds from its first row's request until the next version's.
+    Rows without a URL or a real title are left out.
+    """
+    named = F.col("title").isNotNull() & ~F.col("title").isin("", "No Title")
+    rows = articles.where(F.col("url").isNotNull() & (F.col("url") != "") & named)
+    seen = Window.partitionBy("url").orderBy("requested_at", "response_id", "ordinal")
+    changed = F.coalesce(F.lag("title").over(seen) != F.col("title"), F.lit(True)).cast("int")
+    marked = rows.select("url", "title", "requested_at", "response_id", "ordinal", changed.alias("changed"))
+    numbered = marked.withColumn("version_no", F.sum("changed").over(seen).cast("int"))
+    versions = numbered.groupBy("url", "version_no", "title").agg(F.min("requested_at").alias("valid_from"), F.count(F.lit(1)).alias("n_seen"))
+    following = F.lead("valid_from").over(Window.partitionBy("url").orderBy("version_no"))
+    return versions.select("url", "version_no", "title", "valid_from", following.alias("valid_to"), "n_seen")
+
+
 def select_articles(articles: DataFrame, category: str = "general", country: str = "us", query: str = "") -> DataFrame:
     """English articles matching a search text (title or description, any case), or
     else the articles of one feed category and country."""

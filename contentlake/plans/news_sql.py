@@ -39,6 +39,20 @@ articles AS (
 
 FEED_ARTICLES_SQL = FEED_STEPS + "SELECT * FROM articles"
 
+HEADLINE_HISTORY_SQL = FEED_STEPS + """,
+named AS (
+  SELECT *, coalesce(lag(title) OVER seen <> title, TRUE) AS changed
+  FROM articles WHERE url <> '' AND title NOT IN ('', 'No Title')
+  WINDOW seen AS (PARTITION BY url ORDER BY requested_at, response_id, ordinal)
+),
+numbered AS (
+  SELECT *, CAST(count(*) FILTER (changed) OVER (PARTITION BY url ORDER BY requested_at, response_id, ordinal) AS INTEGER) AS version_no
+  FROM named
+)
+SELECT url, version_no, title, min(requested_at) AS valid_from,
+       lead(min(requested_at)) OVER (PARTITION BY url ORDER BY version_no) AS valid_to, count(*) AS n_seen
+FROM numbered GROUP BY url, version_no, title"""
+
 SELECT_ARTICLES_SQL = FEED_STEPS + """
 SELECT * FROM articles WHERE language = 'en' AND category = 'general' AND country = 'us'"""
 

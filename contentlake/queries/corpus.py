@@ -14,6 +14,10 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return C.corpus_extract(read_table(spark, folder, "pdf_pages"))
 
 
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return C.corpus_pages(read_table(spark, folder, "pdf_pages"))
+
+
 def _lexicon(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         read_table(spark, folder, "stop_words"),
@@ -27,43 +31,43 @@ def corpus_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return C.corpus_stats(_docs(spark, folder))
+    return C.corpus_stats(_pages(spark, folder))
 
 
 def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
-    return C.document_lengths(_docs(spark, folder))
+    return C.document_lengths(_pages(spark, folder))
 
 
 def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    return C.term_frequencies(_docs(spark, folder))
+    return C.term_frequencies(_pages(spark, folder))
 
 
 def top_raw_words(spark: SparkSession, folder: str) -> DataFrame:
-    return C.top_raw_words(_docs(spark, folder))
+    return C.top_raw_words(_pages(spark, folder))
 
 
 def top_word_share(spark: SparkSession, folder: str) -> DataFrame:
-    return C.top_word_share(_docs(spark, folder))
+    return C.top_word_share(_pages(spark, folder))
 
 
 def top_raw_words_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return C.top_raw_words_approx(_docs(spark, folder))
+    return C.top_raw_words_approx(_pages(spark, folder))
 
 
 def word_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return C.word_length_histogram(_docs(spark, folder))
+    return C.word_length_histogram(_pages(spark, folder))
 
 
 def document_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return C.document_length_histogram(_docs(spark, folder))
+    return C.document_length_histogram(_pages(spark, folder))
 
 
 def document_length_density(spark: SparkSession, folder: str) -> DataFrame:
-    return C.document_length_density(_docs(spark, folder))
+    return C.document_length_density(_pages(spark, folder))
 
 
 def document_length_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return C.document_length_summary(_docs(spark, folder))
+    return C.document_length_summary(_pages(spark, folder))
 
 
 def clean_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,10 @@ def select_articles(spark: SparkSession, folder: str) -> DataFrame:
     return N.select_articles(_articles(spark, folder))
 
 
+def headline_history(spark: SparkSession, folder: str) -> DataFrame:
+    return N.headline_history(_articles(spark, folder))
+
+
 def page_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return N.page_metadata(read_table(spark, folder, "page_fetches"))
 

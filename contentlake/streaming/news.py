@@ -1,9 +1,8 @@
 """Incremental news jobs: distinct articles by URL from a stream of feed responses,
 and the latest fetch per URL merged from batches of page fetches.
 
-Both keep URL-keyed state as a :class:`VersionedStore`: batch ``n`` writes version
-``n`` computed from version ``n - 1``, so a batch replayed after a restart neither
-loses nor double-counts anything.
+Both keep URL-keyed state as a :class:`DeltaStore`: a batch writes only the URLs that it
+holds, and a batch replayed after a restart neither loses nor double-counts anything.
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from contentlake.plans import news as N
-from contentlake.streaming.store import VersionedStore, list_dirs, list_files
+from contentlake.session import accept_repeated_keys
+from contentlake.streaming.store import DeltaStore, list_dirs, list_files
 
 FEED_SCHEMA = T.StructType(
     [
@@ -86,15 +86,14 @@ def start_feed_articles_stream(
     """Maintain distinct articles by URL as feed responses (Parquet) land.
 
     Late responses with an earlier requested_at still become the first occurrence,
-    because the merge keeps the minimum over old state and new rows.
+    because combining batches keeps the minimum over all of them.
     """
-    store = VersionedStore(spark, store_dir, ARTICLES_BY_URL_SCHEMA)
+    accept_repeated_keys(spark)
+    store = DeltaStore(spark, store_dir, ARTICLES_BY_URL_SCHEMA, _first_by_url)
     stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landed_glob)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = articles_by_url(N.feed_articles(batch))
-        merged = _first_by_url(store.read(before=batch_id).unionByName(fresh))
-        store.write(merged, batch_id)
+        store.write(articles_by_url(N.feed_articles(batch)), batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -102,32 +101,31 @@ def start_feed_articles_stream(
 
 
 def feed_articles_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    return VersionedStore(spark, store_dir, ARTICLES_BY_URL_SCHEMA).read()
+    return DeltaStore(spark, store_dir, ARTICLES_BY_URL_SCHEMA, _first_by_url).read()
+
+
+def _latest_by_url(rows: DataFrame) -> DataFrame:
+    """Combine per-URL partial states: the latest fetch wins, counts add up."""
+    latest = F.max(F.struct("fetched_at", "fetch_id", "status", "content", "author", "published_date"))
+    return rows.groupBy("url").agg(latest.alias("l"), F.sum("n_fetches").alias("n_fetches")).select(
+        "url", "l.fetch_id", "l.fetched_at", "l.status", "l.content", "l.author", "l.published_date",
+        F.col("n_fetches").cast("bigint"),
+    )
 
 
 def merge_fetch_batches(spark: SparkSession, landed_root: str, store_dir: str) -> DataFrame:
     """Merge files of page fetches (``<landed_root>/<folder>/<file>``) into the
     latest-fetch-per-URL table; only each batch's latest fetch per URL is parsed.
 
-    Every folder with new files makes a new version of the table. The files behind a
-    version are recorded with it, so folders and files may land in any order, and a
-    restart repeats no fetch.
+    Every folder with new files is a batch. The files behind a batch are recorded with it,
+    so folders and files may land in any order, and a restart repeats no fetch.
     """
-    store = VersionedStore(spark, f"{store_dir}/table", LATEST_FETCH_SCHEMA)
-    folders = list_dirs(spark, landed_root)
-    done, n = store.inputs(), max(store.versions(), default=-1)
-    for folder in folders:
+    store = DeltaStore(spark, f"{store_dir}/table", LATEST_FETCH_SCHEMA, _latest_by_url)
+    done, n = store.inputs(), max((last for _, last in store.deltas()), default=-1)
+    for folder in list_dirs(spark, landed_root):
         new = [f"{folder}/{name}" for name in list_files(spark, f"{landed_root}/{folder}") if f"{folder}/{name}" not in done]
-        if not new:
-            continue
-        n += 1
-        batch = N.page_latest_fetch(spark.read.parquet(*[f"{landed_root}/{f}" for f in new]))
-        old = store.read(before=n)
-        both = old.unionByName(batch.select(*LATEST_FETCH_SCHEMA.fieldNames()))
-        latest = F.max(F.struct("fetched_at", "fetch_id", "status", "content", "author", "published_date"))
-        merged = both.groupBy("url").agg(latest.alias("l"), F.sum("n_fetches").alias("n_fetches")).select(
-            "url", "l.fetch_id", "l.fetched_at", "l.status", "l.content", "l.author", "l.published_date",
-            F.col("n_fetches").cast("bigint"),
-        )
-        store.write(merged, n, new)
+        if new:
+            n += 1
+            batch = N.page_latest_fetch(spark.read.parquet(*[f"{landed_root}/{f}" for f in new]))
+            store.write(batch.select(*LATEST_FETCH_SCHEMA.fieldNames()), n, new)
     return store.read()

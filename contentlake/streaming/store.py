@@ -4,9 +4,8 @@ Two layouts keep upserts safe to replay after a failure:
 
 * :class:`MonthPartitionedStore` - a table kept by month; an upsert writes the months it
   touches to new folders and then publishes them in one commit file.
-* :class:`VersionedStore` - a table rewritten as a new version per batch, computed from
-  the previous version; replaying batch ``n`` recomputes version ``n`` from version
-  ``n - 1`` and lands on the same rows.
+* :class:`DeltaStore` - a table kept as the small results of its batches; a batch writes
+  only its own rows, which are combined on reading and merged now and then.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,35 +107,54 @@ class MonthPartitionedStore:
         self._publish(number + 1, {"months": current | written, "inputs": sorted({*commit["inputs"], *inputs})})
 
 
-class VersionedStore:
-    """Parquet table with one complete version per batch: ``<path>/v=<batch>``."""
+class DeltaStore:
+    """Parquet table kept as deltas, ``<path>/delta=<first>-<last>``: the combined rows of these batches.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    ``combine`` merges rows of the same key and may be applied in steps. A batch writes its own
+    rows only. When the last ``fan_in`` deltas cover equally many batches, they are merged
+    into one, so a row is rewritten once for each such size and a reader meets few deltas.
 
-    def versions(self) -> list[int]:
-        done = []
-        for name in list_dirs(self.spark, self.path):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                done.append(int(name[2:]))
-        return sorted(done)
+    A delta counts once it is complete, and takes the place of those it covers. So a batch
+    or a merge that was cut short is simply done again, and one that is replayed changes nothing.
+    Covered deltas stay on disk, for readers that still use them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, combine: Callable[[DataFrame], DataFrame], fan_in: int = 8):
+        self.spark, self.path, self.schema, self.combine, self.fan_in = spark, path, schema, combine, fan_in
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest complete version (below ``before`` when given)."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
+    def deltas(self) -> list[tuple[int, int]]:
+        """First and last batch of the deltas that make up the table."""
+        ranges = [tuple(map(int, name.removeprefix("delta=").split("-"))) for name in list_dirs(self.spark, self.path) if name.startswith("delta=")]
+        current: list[tuple[int, int]] = []
+        for first, last in sorted(ranges, key=lambda r: (r[0], -r[1])):
+            if (not current or first > current[-1][1]) and path_exists(self.spark, f"{self.path}/delta={first}-{last}/_SUCCESS"):
+                current.append((first, last))
+        return current
+
+    def _combined(self, deltas: list[tuple[int, int]]) -> DataFrame:
+        if not deltas:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={vs[-1]}")
+        rows = self.spark.read.schema(self.schema).parquet(*[f"{self.path}/delta={first}-{last}" for first, last in deltas])
+        return self.combine(rows) if len(deltas) > 1 else rows
+
+    def read(self) -> DataFrame:
+        return self._combined(self.deltas())
 
-    def write(self, rows: DataFrame, version: int, inputs: Iterable[str] = ()) -> None:
-        """Write a version; the input files behind it count once the version is complete."""
+    def write(self, rows: DataFrame, batch: int, inputs: Iterable[str] = ()) -> None:
+        """Add a batch's combined rows; the input files behind it count once they are in place."""
+        if any(first <= batch <= last and first < last for first, last in self.deltas()):
+            return
         names = self.spark.createDataFrame([(i,) for i in inputs], "input string")
-        names.write.mode("overwrite").parquet(f"{self.path}/inputs/{version}")
-        rows.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        names.write.mode("overwrite").parquet(f"{self.path}/inputs/{batch}")
+        rows.write.mode("overwrite").parquet(f"{self.path}/delta={batch}-{batch}")
+        while len(last := self.deltas()[-self.fan_in :]) == self.fan_in and len({b - a for a, b in last}) == 1:
+            self._combined(last).write.mode("overwrite").parquet(f"{self.path}/delta={last[0][0]}-{last[-1][1]}")
 
     def inputs(self) -> set[str]:
-        """Names of the input files merged into the complete versions."""
-        folders = [f"{self.path}/inputs/{v}" for v in self.versions()]
+        """Names of the input files merged into the table."""
+        deltas = self.deltas()
+        batches = [n for n in map(int, list_dirs(self.spark, f"{self.path}/inputs")) if any(first <= n <= last for first, last in deltas)]
+        folders = [f"{self.path}/inputs/{n}" for n in batches]
         return {r[0] for r in self.spark.read.schema("input string").parquet(*folders).collect()} if folders else set()
 
 

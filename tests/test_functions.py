@@ -67,3 +67,9 @@ def test_malformed_numbers_and_dates(spark):
 def test_incomplete_dates_fail_the_job(spark, text):
     with pytest.raises(Exception, match="malformed day"):
         spark.createDataFrame([(text,)], "t string").select(strict_date_prefix(F.col("t"), "day")).collect()
+
+
+def test_dates_end_where_the_text_ends(spark):
+    texts = ["2025-03-01", "2025-03-01\n", "March 1, 2025", "March 1, 2025\n", "\n2025-03-01", "2025-03-01T10:00Z\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [r[0] is not None for r in df.select(parse_instant_utc(F.col("s"))).collect()] == [True, False, True, False, False, False]

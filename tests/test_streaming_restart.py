@@ -169,3 +169,38 @@ def test_month_without_winners_becomes_empty(spark, scratch_dir):
     store.replace_months(rows, [march, april])
     store.replace_months(rows.limit(0), [march])
     assert [r["month"] for r in store.read().collect()] == [april]
+
+
+def test_deltas_are_merged_and_replayed_without_counting_twice(spark, scratch_dir):
+    from pyspark.sql import types as St
+
+    from contentlake.streaming.store import DeltaStore
+
+    schema = St.StructType([St.StructField("url", St.StringType()), St.StructField("n", St.LongType())])
+    combine = lambda rows: rows.groupBy("url").agg(F.sum("n").alias("n"))
+    store = DeltaStore(spark, os.path.join(scratch_dir, "table"), schema, combine, fan_in=3)
+    assert store.read().count() == 0 and store.inputs() == set()
+    for batch in range(10):
+        rows = spark.createDataFrame([("a", 1), (f"u{batch}", 2)], schema)
+        store.write(rows, batch, [f"f{batch}"])
+        store.write(rows, batch, [f"f{batch}"])
+        if batch > 2:
+            store.write(rows.withColumn("n", F.lit(99).cast("long")), 0)
+    assert store.deltas() == [(0, 8), (9, 9)]
+    assert {r["url"]: r["n"] for r in store.read().collect()} == {"a": 10} | {f"u{i}": 2 for i in range(10)}
+    assert store.inputs() == {f"f{i}" for i in range(10)}
+
+
+def test_stream_reads_responses_with_repeated_keys(spark, scratch_dir):
+    import datetime as dt
+
+    from contentlake.streaming import news as SN
+
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    # A made-up response whose article names its title twice.
+    body = '{"articles": [{"title": "old", "title": "new", "url": "u1"}]}'
+    landed, store, cp = (os.path.join(scratch_dir, x) for x in ("landed", "store", "cp"))
+    row = (1, dt.datetime(2025, 5, 1), "general", "us", "en", None, body)
+    spark.createDataFrame([row], SN.FEED_SCHEMA).write.parquet(f"{landed}/a")
+    SN.start_feed_articles_stream(spark, f"{landed}/*", store, cp).awaitTermination()
+    assert [r["title"] for r in SN.feed_articles_table(spark, store).collect()] == ["new"]
