@@ -5,6 +5,9 @@ Segments that vary from page to page become wildcards, and sibling branches whos
 don't differ significantly are merged. Each template then gets the smoothed share of blocked
 pages among its labelled ones, falling back on its parent, and those above a threshold are
 rejected. Everything is plain DataFrame work on counts per template.
+
+The first segments of a path are levels of their own; deeper ones are taken two, four, eight
+and more at a time, so endless paths of a crawler trap add few steps.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from contentlake.llm.storage import Workspace
 
 WILDCARD = "*"
+SINGLE_LEVELS = 8
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,16 +57,27 @@ def longest_rule(rules: list[UrlRule], value: str) -> Column:
     return found
 
 
-def templates(shapes: DataFrame, work: Workspace, depth: int, most_branches: int, pages_per_branch: float, significance: float) -> DataFrame:
+def tree_levels(depth: int) -> list[tuple[int, int]]:
+    """First segment and number of segments of each level, for paths of up to ``depth`` segments."""
+    levels, start, width = [], 0, 1
+    while start < depth:
+        levels.append((start, width))
+        start += width
+        if start >= SINGLE_LEVELS:
+            width *= 2
+    return levels
+
+
+def templates(shapes: DataFrame, work: Workspace, levels: list[tuple[int, int]], most_branches: int, pages_per_branch: float, significance: float) -> DataFrame:
     """Replace segments by wildcards, level by level from the root to the deepest path.
 
     ``shapes`` has a row per ``host`` and ``segments`` with counts ``n``, ``blocked`` and
-    ``labelled``; the result adds ``template``, an array.
+    ``labelled``; the result adds ``template``, an array with an entry for each level.
     """
     counts = [F.sum(c).alias(c) for c in ("n", "blocked", "labelled")]
     shapes, finished = shapes.withColumn("template", F.array().cast("array<string>")), []
-    for level in range(depth):
-        segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
+    for level, (start, width) in enumerate(levels):
+        segment = F.array_join(F.slice("segments", start + 1, width), "/")
         rows = shapes.withColumn("segment", segment)
         branch = rows.groupBy("host", "template", "segment").agg(*counts)
         parent = branch.groupBy("host", "template").agg(F.count("*").alias("branches"), F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled"))
@@ -74,8 +89,8 @@ def templates(shapes: DataFrame, work: Workspace, depth: int, most_branches: int
         decided = branch.join(parent, ["host", "template"]).select("host", "template", "segment", kept.alias("kept"))
         rows = rows.join(decided, ["host", "template", "segment"]).withColumn("template", F.when(F.col("kept") == "", F.col("template")).otherwise(F.array_append("template", F.col("kept"))))
         rows = work.save(rows.drop("segment", "kept"), f"templates-{level}")
-        finished.append(rows.where(F.size("segments") == level))
-        shapes = rows.where(F.size("segments") > level)
+        finished.append(rows.where(F.size("segments") <= start))
+        shapes = rows.where(F.size("segments") > start)
     return reduce(DataFrame.unionByName, finished, shapes)
 
 
@@ -105,7 +120,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], most_branches: int = 50,
     ``rule`` is the longest fitting one; its verdict stands. Other pages are blocked if
     their template's smoothed share of blocked pages is at least ``reject_at``. Digits in a
     segment always vary. Segments of one parent are taken to vary if there are over
-    ``most_branches`` of them with fewer than ``pages_per_branch`` pages each on average. A null URL, or one without ``://``, has an
+    ``most_branches`` of them with fewer than ``pages_per_branch`` pages each on average. From the
+    ninth segment on, a wildcard may stand for several segments. A null URL, or one without ``://``, has an
     empty host and path and is judged by the overall share. One row per input row.
     """
     work = Workspace(pages.sparkSession)
@@ -115,9 +131,9 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], most_branches: int = 50,
     blocked = F.sum((F.col("decided") == "block").cast("long"))
     shapes = work.save(judged.groupBy("host", "segments").agg(F.count("*").alias("n"), F.coalesce(blocked, F.lit(0)).alias("blocked"), F.count("decided").alias("labelled")), "shapes")
     overall = shapes.agg(F.sum("blocked"), F.sum("labelled"), F.max(F.size("segments"))).first()
-    depth = overall[2] or 0
-    tree = templates(shapes, work, depth, most_branches, pages_per_branch, significance)
-    tree = purities(tree, work, depth, F.lit((overall[0] or 0) / (overall[1] or 1)), smoothing)
+    levels = tree_levels(overall[2] or 0)
+    tree = templates(shapes, work, levels, most_branches, pages_per_branch, significance)
+    tree = purities(tree, work, len(levels), F.lit((overall[0] or 0) / (overall[1] or 1)), smoothing)
     found = tree.select("host", "segments", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "purity")
     learned = F.when(F.col("purity") >= reject_at, "block").otherwise("allow")
     return judged.join(found, ["host", "segments"]).select("page_id", "host", "path", "rule", F.coalesce("decided", learned).alias("verdict"), "template", "purity")

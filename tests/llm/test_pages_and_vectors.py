@@ -37,6 +37,17 @@ def test_branches_below_the_third_segment_are_told_apart(spark):
     assert found["http://a.org/x/y/z/bad/s/2"]["template"] == "/*/*/*/bad/*/*"
 
 
+def test_very_deep_paths_take_few_steps(spark):
+    levels = url_filter.tree_levels(500)
+    assert len(levels) == 16 and [i for start, width in levels for i in range(start, start + width)][:500] == list(range(500))
+    assert url_filter.tree_levels(3) == [(0, 1), (1, 1), (2, 1)] and url_filter.tree_levels(0) == []
+    trap = "/".join("abc"[i % 3] for i in range(500))
+    rules = [UrlRule("a.org", f"/{trap}/bad/1", "block"), UrlRule("a.org", f"/{trap}/good/1", "allow")]
+    urls = [f"http://a.org/{trap}/{kind}/{i}" for kind in ("bad", "good") for i in [*range(100, 130), 2]] + [f"http://a.org/{trap[:n]}" for n in (1, 17, 19, 401)]
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(spark.createDataFrame([*enumerate(urls)], "page_id long, url string"), rules).collect()}
+    assert len(found) == len(urls) and (found[30], found[61]) == ("block", "allow")
+
+
 def test_page_layout():
     page = html_text.page_text
     assert page("<title>t</title><p>one<p>two &amp; <b>bold</b><div hidden>x</div><span style='display: none'>y</span>") == "one\n\ntwo & bold"
