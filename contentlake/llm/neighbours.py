@@ -2,18 +2,26 @@
 
 Every unit vector is projected on random directions and kept as one bit per direction, with
 a correction scalar: how well the bits represent the projection. A query's inner product
-with a vector is estimated from packed bits alone, with an error bound. Only vectors whose
-bound reaches a query's current nearest are compared exactly.
+with a vector is estimated from packed bits alone, with an error bound. Vectors are encoded
+once, and only their codes meet the queries. Full vectors are fetched for those whose bound
+reaches a query's nearest, and compared exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DIRECTIONS_PER_DIMENSION = 4
+from contentlake.llm.storage import Workspace
+from contentlake.llm.vectors import all_finite, as_matrix, usual_dimension
+from contentlake.operators.ranking import top_n_per_group
+
+DIRECTIONS_PER_DIMENSION = 8
 QUERY_BITS = 4
 
 
@@ -61,27 +69,39 @@ def estimates(query: np.ndarray, codes: np.ndarray, scalars: np.ndarray, directi
     return signed * scalars
 
 
-def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, bound: float, seed: int) -> pd.DataFrame:
-    """Each query's ``k`` nearest among the vectors, by exact cosine of those the bounds admit."""
-    lengths = np.linalg.norm(vectors, axis=1)
-    unit = vectors / lengths[:, None]
-    directions = random_directions(vectors.shape[1], seed)
-    codes, scalars, errors = encode(unit, directions)
+def encoded(vectors: DataFrame, seed: int) -> DataFrame:
+    """``vec_id``, ``code``, ``scalar`` and ``error`` of vectors of one length."""
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                rows = as_matrix(batch.column(1))
+                codes, scalars, errors = encode(rows / np.linalg.norm(rows, axis=1, keepdims=True), random_directions(rows.shape[1], seed))
+                columns = [batch.column(0), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(scalars), pa.array(errors)]
+                yield pa.RecordBatch.from_arrays(columns, ["vec_id", "code", "scalar", "error"])
+
+    return vectors.select("vec_id", "embedding").mapInArrow(encode_batches, "vec_id long, code binary, scalar double, error double")
+
+
+def admitted(queries: pd.DataFrame, coded: pd.DataFrame, k: int, bound: float, seed: int) -> pd.DataFrame:
+    """Vectors whose highest likely inner product reaches the ``k``-th best of the lowest likely ones."""
+    ids, errors = coded["vec_id"].to_numpy(), bound * coded["error"].to_numpy()
+    codes = np.frombuffer(b"".join(coded["code"]), np.uint64).reshape(len(coded), -1)
+    directions = random_directions(len(queries["embedding"].iloc[0]), seed)
     found = []
-    for query, own in zip(queries, query_ids):
-        length = np.linalg.norm(query)
-        about, others = estimates(query / length, codes, scalars, directions), ids != own
+    for own, query in zip(queries["vec_id"], queries["embedding"]):
+        about = estimates(query / np.linalg.norm(query), codes, coded["scalar"].to_numpy(), directions)
+        low, high, others = about - errors, about + errors, ids != own
         if others.sum() > k:
-            sure = np.where(others, about - bound * errors, -np.inf)
-            floor = np.partition(sure, len(sure) - k)[len(sure) - k]
-            others &= about + bound * errors >= floor
-        at = np.flatnonzero(others)
-        score = (vectors[at] * query).sum(axis=1) / (lengths[at] * length)
-        best = np.lexsort((ids[at], -score))[:k]
-        found.append(pd.DataFrame({"query_id": own, "vec_id": ids[at][best], "score": score[best]}))
+            others &= high >= np.partition(low[others], -k)[-k]
+        found.append(pd.DataFrame({"query_id": own, "vec_id": ids[others], "low": low[others], "high": high[others]}))
     return pd.concat(found)
 
 
+def inner_product(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, bound: float = 2.5, block_rows: int = 4096, seed: int = 7) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score`` of each query's ``k`` nearest vectors.
 
@@ -89,32 +109,39 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, bound
     to the smaller id, and repeated rows count once. Rows without an id, and vectors that are
     null, zero, or hold a null or non-finite component, take no part. All vectors need the
     same dimension as most have; others take no part either. ``bound`` counts standard
-    errors. Vectors and queries meet in blocks of ``block_rows``, each pair of blocks a
+    errors. Codes and queries meet in blocks of ``block_rows``, each pair of blocks a
     task's work, so memory stays bounded however many there are.
     """
-    components = F.transform("embedding", lambda x: x.cast("double"))
-    finite = F.forall("v", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))) & F.exists("v", lambda x: x != 0)
-    usable = lambda rows: rows.select(F.col("vec_id").cast("long"), components.alias("v")).where("vec_id IS NOT NULL AND v IS NOT NULL").where(finite)
-    sizes = usable(vectors).groupBy(F.size("v").alias("dimension")).count().orderBy(F.desc("count"), "dimension").first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if sizes is None:
-        return vectors.sparkSession.createDataFrame([], schema)
-    fits = F.size("v") == sizes["dimension"]
-    asked = usable(queries).where(fits)
-    n_blocks = -(-sizes["count"] // block_rows)
-    n_query_blocks = max(1, -(-asked.count() // block_rows))
+    work = Workspace(vectors.sparkSession)
+
+    def usable(rows: DataFrame) -> DataFrame:
+        numbers = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+        return numbers.where(F.col("vec_id").isNotNull() & all_finite() & F.exists("embedding", lambda x: x != 0))
+
+    dimension = usual_dimension(usable(vectors))
+    if dimension is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    fits = F.size("embedding") == dimension
+    stored = work.save(usable(vectors).where(fits).dropDuplicates(["vec_id"]), "vectors")
+    asked = work.save(usable(queries).where(fits).dropDuplicates(["vec_id"]), "queries")
+    codes = work.save(encoded(stored, seed), "codes")
+    n_blocks, n_query_blocks = (max(1, -(-rows.count() // block_rows)) for rows in (stored, asked))
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    stored = usable(vectors).where(fits).withColumn("block", block(n_blocks)).withColumn("query_block", every(n_query_blocks))
-    asked = asked.withColumn("query_block", block(n_query_blocks)).withColumn("block", every(n_blocks))
 
-    def search(own: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        if own.empty or rows.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        own, rows = own.drop_duplicates("vec_id"), rows.drop_duplicates("vec_id")
-        return nearest(np.stack(own["v"]), own["vec_id"].to_numpy(), np.stack(rows["v"]), rows["vec_id"].to_numpy(), k, bound, seed)
+    def search(own: pd.DataFrame, coded: pd.DataFrame) -> pd.DataFrame:
+        if own.empty or coded.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "low": [], "high": []})
+        return admitted(own, coded, k, bound, seed)
 
     keys = ["block", "query_block"]
-    found = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    left = asked.withColumns({"query_block": block(n_query_blocks), "block": every(n_blocks)}).groupBy(*keys)
+    right = codes.withColumns({"block": block(n_blocks), "query_block": every(n_query_blocks)}).groupBy(*keys)
+    near = work.save(left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, low double, high double"), "near")
+    floors = top_n_per_group(near, ["query_id"], [F.desc("low"), F.col("vec_id")], k).groupBy("query_id").agg(F.min("low").alias("floor"), F.count("*").alias("n"))
+    pairs = near.join(floors, "query_id").where((F.col("n") < k) | (F.col("high") >= F.col("floor"))).select("query_id", "vec_id")
+    with_query = pairs.join(asked.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")), "query_id")
+    lengths = F.sqrt(inner_product("query", "query")) * F.sqrt(inner_product("embedding", "embedding"))
+    scored = with_query.join(stored, "vec_id").select("query_id", "vec_id", (inner_product("query", "embedding") / lengths).alias("score"))
+    best = top_n_per_group(scored, ["query_id"], [F.desc("score"), F.col("vec_id")], k, "rank")
+    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
