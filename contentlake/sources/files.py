@@ -3,7 +3,8 @@ exports and PDF documents.
 
 Landed CSVs can hold quoted fields with embedded newlines, so they are read with
 ``multiLine`` (one task per file); :func:`land_trending_csv` converts them to Parquet
-once, and every job afterwards reads the splittable Parquet table.
+once, and every job afterwards reads the splittable Parquet table. Single files too large for
+one task have :func:`read_large_trending_csv`.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contentlake.plans.trending import TRENDING_FIELDS
+from contentlake.sources.large_csv import csv_records
 
 # The eleven fields of a trending line, read by position; typing is the jobs' work.
 TRENDING_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TRENDING_FIELDS])
@@ -57,6 +59,18 @@ def read_trending_csv(spark: SparkSession, paths: str | list[str], base: str | N
     return _restore_empty(df.withColumn("source_file", _relative(F.col("_metadata.file_path"), base)), TRENDING_FIELDS)
 
 
+def read_large_trending_csv(spark: SparkSession, paths: str | list[str], base: str | None = None) -> DataFrame:
+    """The rows of :func:`read_trending_csv`, with each file read by many tasks.
+
+    For files of many gigabytes; their quotes must be balanced.
+    """
+    options = {"quote": '"', "escape": '"', "emptyValue": _EMPTY, "multiLine": "true", "mode": "PERMISSIVE"}
+    schema = ", ".join(f"{c} string" for c in TRENDING_FIELDS)
+    data = csv_records(spark, paths).where("block > 0 OR no > 0")
+    fields = data.select(F.from_csv("text", schema, options).alias("r"), _relative(F.col("file"), base).alias("source_file"))
+    return _restore_empty(fields.select("r.*", "source_file"), TRENDING_FIELDS)
+
+
 def land_trending_csv(spark: SparkSession, landing_dir: str, out_path: str, base: str | None = None) -> None:
     """Convert every landed trending CSV below ``landing_dir`` to one Parquet table."""
     df = (

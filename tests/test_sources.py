@@ -79,3 +79,27 @@ def test_written_csv_keeps_white_space_and_quotes(spark, scratch_dir):
     columns = ["title", "url", "source", "author", "content"]
     S.write_csv(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)), f"{scratch_dir}/out")
     assert {tuple(r) for r in S.read_article_csv(spark, f"{scratch_dir}/out").select(*columns).collect()} == set(rows)
+
+
+def test_large_csv_is_read_in_splits_with_equal_rows(spark, scratch_dir):
+    # Made-up lines: quoted fields with line breaks, doubled quotes, commas, and one longer than a split.
+    odd = ["a", 'say ""x""', "two\nlines", "a\r\nb", "", None, "x,y", "\n\n", "é" * 40, '""\n""']
+    for name, end in (("one", "\n"), ("two", "\r\n")):
+        with open(os.path.join(scratch_dir, f"{name}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(",".join(S.TRENDING_FIELDS) + end)
+            for i in range(600):
+                fields = [str(i)] + [odd[(i * 7 + j * 3) % len(odd)] for j in range(len(S.TRENDING_FIELDS) - 1)]
+                if i == 300:
+                    fields[3] = "long\n" * 2000
+                f.write(",".join("" if v is None else f'"{v}"' for v in fields) + end + (end if i % 50 == 0 else ""))
+    want = [tuple(r) for r in S.read_trending_csv(spark, scratch_dir, scratch_dir).collect()]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert S.csv_records(spark, scratch_dir).select("file", "block").distinct().count() > 20
+        got = [tuple(r) for r in S.read_large_trending_csv(spark, scratch_dir, scratch_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(want) == 1200
+    ok, message = same_multiset(got, want)
+    assert ok, message
