@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ class _Sink:
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, key: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+        """Replace the table; a catalog table with a ``key`` is stored in ``buckets`` sorted by it."""
         if self.database:
             table = f"`{self.database}`.`{name}`"
-            df.write.mode("overwrite").saveAsTable(table)
+            writer = df.write.mode("overwrite")
+            (writer.bucketBy(buckets, *key).sortBy(*key) if key else writer).saveAsTable(table)
             return self.spark.table(table)
         path = f"{self.out_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
@@ -39,6 +42,7 @@ def run_trending_job(
     expected_rows: int = 2_597_494,
     year: int = 2024,
     database: str | None = None,
+    clean_buckets: int | None = None,
 ) -> dict:
     """Run the trending workload and write its tables under ``out_dir`` (Parquet), or
     into catalog ``database`` when given (created if missing).
@@ -48,12 +52,17 @@ def run_trending_job(
     ``enriched``, ``duplicates`` (row ids the dedup removes), ``clean``, ``ranked``,
     ``winners``, ``country_best`` and ``report`` (one row: duplicates removed, row-count
     check, winners). Returns the counts and the row-count check.
+
+    In a catalog, ``clean`` has ``clean_buckets`` buckets by video, country and day (default:
+    as many as the session's shuffle partitions), one file each. Joins and windows on that
+    key then read it without a shuffle. Choose the number so that a file has some hundred MB.
     """
     sink = _Sink(spark, out_dir, database)
     raw = sink.write(T.trending_raw_landing(trending_rows), "raw")
     enriched = sink.write(T.trending_ingest(trending_rows, category_files), "enriched")
     duplicates = sink.write(T.duplicate_losers(enriched).select("ideas"), "duplicates")
-    clean = sink.write(T.trending_clean(enriched), "clean")
+    buckets = (clean_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))) if database else None
+    clean = sink.write(T.trending_clean(enriched, buckets), "clean", T.KEY, buckets)
     n_duplicates = duplicates.count()
     count_check = T.cleaned_row_count_check(clean, expected_rows)
     check = count_check.first().asDict()

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlake.functions import blank_or_null, plain_number_to_long, rounded_percent, strict_date_prefix, truncated_percent
@@ -188,9 +188,16 @@ def prepared_for_dedup(enriched: DataFrame) -> DataFrame:
     return drop_mangled_ids(fill_category_titles(enriched))
 
 
-def trending_clean(enriched: DataFrame) -> DataFrame:
-    """Fill titles, delete mangled ids, keep the best row per (video, country, day)."""
-    return first_per_group(prepared_for_dedup(enriched), KEY, best_row_order()).select(*ENRICHED_COLUMNS)
+def trending_clean(enriched: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Fill titles, delete mangled ids, keep the best row per (video, country, day).
+
+    With ``partitions``, rows are hashed by key into exactly that many, as a table with as
+    many buckets wants them; the choice of the best row then needs no shuffle of its own.
+    """
+    prepared = prepared_for_dedup(enriched)
+    if partitions:
+        prepared = prepared.repartition(partitions, *KEY)
+    return first_per_group(prepared, KEY, best_row_order()).select(*ENRICHED_COLUMNS)
 
 
 def duplicate_losers(enriched: DataFrame) -> DataFrame:
@@ -316,12 +323,21 @@ def monthly_top_video(clean: DataFrame, year: int = 2024) -> DataFrame:
 
 def dominant_category(clean: DataFrame, before_year: int = 2022) -> DataFrame:
     """Per country, the category with the most distinct videos before ``before_year``
-    and its truncated share of the country's distinct videos (not a sum of categories)."""
-    rows = clean.where(F.col("trending_date") < F.lit(dt.date(before_year, 1, 1)))
-    per_cat = rows.groupBy("country", "category_title").agg(F.count_distinct("video_id").alias("total_category_video"))
-    per_country = rows.groupBy("country").agg(F.count_distinct("video_id").alias("total_country_video"))
-    best = first_per_group(per_cat, ["country"], [F.col("total_category_video").desc(), F.col("category_title").asc_nulls_last()])
-    return best.join(per_country, "country").select(
+    and its truncated share of the country's distinct videos (not a sum of categories).
+
+    Each video of a country is gathered once with its few category titles. It counts for
+    every one of them, and for the country with the first, so one pass gives both totals.
+    """
+    rows = clean.where((F.col("trending_date") < F.lit(dt.date(before_year, 1, 1))) & F.col("country").isNotNull())
+    videos = rows.groupBy("country", "video_id").agg(F.collect_set(F.struct("category_title")).alias("titles"))
+    listed = videos.select("country", "video_id", F.posexplode("titles").alias("place", "title"))
+    per_cat = listed.groupBy("country", F.col("title.category_title").alias("category_title")).agg(
+        F.count("video_id").alias("total_category_video"),
+        F.count(F.when(F.col("place") == 0, F.col("video_id"))).alias("first_listed"),
+    )
+    totals = per_cat.withColumn("total_country_video", F.sum("first_listed").over(Window.partitionBy("country")))
+    best = first_per_group(totals, ["country"], [F.col("total_category_video").desc(), F.col("category_title").asc_nulls_last()])
+    return best.select(
         "country", "category_title", "total_category_video", "total_country_video",
         truncated_percent(F.col("total_category_video"), F.col("total_country_video")).alias("percentage"),
     )

@@ -2,9 +2,13 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from contentlake.jobs.corpus import run_corpus_models
 from contentlake.jobs.news import clean_article_exports, export_enriched_articles
 from contentlake.jobs.trending import run_trending_job
+from contentlake.operators.ranking import first_per_group
+from contentlake.plans.trending import KEY, best_row_order
 from contentlake.queries import trending as TQ
 from contentlake.sources.files import read_article_csv
 from contentlake.sources.tables import read_table, read_with_line_id
@@ -63,3 +67,17 @@ def test_trending_job_into_catalog(spark, data_root, scratch_dir):
     report = run_trending_job(spark, rows, cats, scratch_dir, database="trending_test")
     assert spark.table("trending_test.winners").count() == report["winners"]
     assert spark.table("trending_test.raw").count() == report["raw_rows"]
+
+
+def test_clean_catalog_table_is_read_by_key_without_shuffle(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = read_with_line_id(spark, os.path.join(folder, "trending_rows.parquet"))
+    run_trending_job(spark, rows, read_table(spark, folder, "category_files"), scratch_dir, database="trending_buckets", clean_buckets=6)
+    clean = spark.table("trending_buckets.clean")
+    assert len(clean.inputFiles()) <= 6
+    again = first_per_group(clean, KEY, best_row_order())
+    joined = clean.join(clean.select(*KEY, F.col("likes").alias("same_likes")).hint("merge"), KEY)
+    for df in (again, joined):
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+    ok, msg = same_multiset(rows_of_spark(again)[1], rows_of_spark(TQ.trending_clean(spark, folder))[1])
+    assert ok, msg

@@ -170,3 +170,13 @@ def test_full_ranking_of_a_hot_day_equals_the_plain_window(spark, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(spread) == 50_000 and spread.equals(plain)
+
+
+def test_dominant_category_counts_a_video_once_per_country(spark):
+    rows = [
+        ("US", "a", "Gaming"), ("US", "a", "Music"), ("US", "a", "Gaming"), ("US", "b", "Music"), ("US", "c", None), ("US", None, "Sports"),
+        ("DE", None, "Music"), (None, "a", "Music"), ("FR", "d", None), ("FR", "d", "Film"),
+    ]
+    clean = spark.createDataFrame(rows, "country string, video_id string, category_title string").withColumn("trending_date", F.lit("2021-05-01").cast("date"))
+    got = {r["country"]: tuple(r)[1:4] for r in T.dominant_category(clean).collect()}
+    assert got == {"US": ("Music", 2, 3), "DE": ("Music", 0, 0), "FR": ("Film", 1, 1)}
