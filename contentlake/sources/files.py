@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contentlake.plans.trending import TRENDING_FIELDS
-from contentlake.sources.large_csv import csv_records
+from contentlake.sources.large_csv import csv_records, numbered_records
 
 # The eleven fields of a trending line, read by position; typing is the jobs' work.
 TRENDING_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TRENDING_FIELDS])
@@ -35,6 +35,7 @@ def _relative(path: Column, base: str | None) -> Column:
 # Read marker for a quoted empty field, so that "" stays '' while an empty unquoted
 # field stays NULL.
 _EMPTY = "\u0002"
+_RECORD_OPTIONS = {"quote": '"', "escape": '"', "emptyValue": _EMPTY, "multiLine": "true", "mode": "PERMISSIVE"}
 
 
 def _csv(spark: SparkSession):
@@ -64,10 +65,9 @@ def read_large_trending_csv(spark: SparkSession, paths: str | list[str], base: s
 
     For files of many gigabytes; their quotes must be balanced.
     """
-    options = {"quote": '"', "escape": '"', "emptyValue": _EMPTY, "multiLine": "true", "mode": "PERMISSIVE"}
     schema = ", ".join(f"{c} string" for c in TRENDING_FIELDS)
     data = csv_records(spark, paths).where("block > 0 OR no > 0")
-    fields = data.select(F.from_csv("text", schema, options).alias("r"), _relative(F.col("file"), base).alias("source_file"))
+    fields = data.select(F.from_csv("text", schema, _RECORD_OPTIONS).alias("r"), _relative(F.col("file"), base).alias("source_file"))
     return _restore_empty(fields.select("r.*", "source_file"), TRENDING_FIELDS)
 
 
@@ -120,6 +120,31 @@ def read_article_csv(spark: SparkSession, paths: str | list[str], base: str | No
     return df.select("export_file", F.row_number().over(w).cast("bigint").alias("line_no"), *ARTICLE_CSV_COLUMNS)
 
 
+def read_large_article_csv(spark: SparkSession, paths: str | list[str], base: str | None = None) -> DataFrame:
+    """The rows of :func:`read_article_csv`, with each file read by many tasks.
+
+    For files of many gigabytes; their quotes must be balanced. Every file's own header says
+    where its fields are. Without any record there are no rows.
+    """
+    records = numbered_records(csv_records(spark, paths))
+    headers = records.where("number = 0").select("file", F.col("text").alias("header"))
+    commas = headers.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(",")))))
+    schema = ", ".join(f"c{i} string" for i in range((commas.first()[0] or 0) + 1))
+
+    def fields(text: str) -> Column:
+        return F.from_csv(text, schema, _RECORD_OPTIONS)
+
+    def as_array(record: str) -> Column:
+        return F.array(*[F.col(f"{record}.{c.split(' ')[0]}") for c in schema.split(", ")])
+
+    # One header for each file, so small enough to broadcast.
+    names = headers.select("file", fields("header").alias("h")).select("file", as_array("h").alias("names"))
+    rows = records.where("number > 0").select("file", "number", fields("text").alias("r")).select("file", "number", as_array("r").alias("found"))
+    found = [F.get("found", F.array_position("names", F.lit(c)).cast("int") - 1).alias(c) for c in ARTICLE_CSV_COLUMNS]
+    read = rows.join(F.broadcast(names), "file").select(_relative(F.col("file"), base).alias("export_file"), F.col("number").alias("line_no"), *found)
+    return _restore_empty(read, ARTICLE_CSV_COLUMNS)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header, replacing what is at ``path``.
 

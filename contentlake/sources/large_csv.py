@@ -75,3 +75,14 @@ def csv_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     joined = crossing.groupBy("file", "record").agg(parts.alias("parts"))
     joined = joined.select("file", F.col("parts")[0]["block"].alias("block"), F.col("parts")[0]["no"].alias("no"), F.array_join("parts.text", "\n").alias("text"))
     return pieces.where(whole).select(joined.columns).unionByName(joined)
+
+
+def numbered_records(records: DataFrame) -> DataFrame:
+    """Add ``number``, a record's place in its file from 0, to the result of :func:`csv_records`.
+
+    Only the sizes of the splits are gathered; the records stay where they are.
+    """
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = records.groupBy("file", "block").agg(F.count("*").alias("n"), F.min("no").alias("first"))
+    offsets = sizes.select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("offset"))
+    return records.join(F.broadcast(offsets), ["file", "block"]).withColumn("number", F.col("offset") + F.col("no")).drop("offset")

@@ -103,3 +103,29 @@ def test_large_csv_is_read_in_splits_with_equal_rows(spark, scratch_dir):
     assert len(want) == 1200
     ok, message = same_multiset(got, want)
     assert ok, message
+
+
+def test_large_article_csv_keeps_line_numbers_and_each_files_columns(spark, scratch_dir):
+    # Made-up exports: fields with line breaks and quotes, blank lines between records, one field longer than many splits.
+    odd = ["a", 'say ""x""', "two\nlines", "", None, "x,y", "\n\n", "é" * 40]
+    orders = {"one": S.ARTICLE_CSV_COLUMNS, "two": ["note", *reversed(S.ARTICLE_CSV_COLUMNS[1:])]}
+    for name, header in orders.items():
+        os.makedirs(os.path.join(scratch_dir, name))
+        with open(os.path.join(scratch_dir, name, "articles.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(",".join(header) + "\n")
+            for i in range(400):
+                fields = [str(i)] + [odd[(i * 7 + j * 3) % len(odd)] for j in range(len(header) - 1)]
+                if i == 200:
+                    fields[3] = "long\n" * 2000
+                f.write(",".join("" if v is None else f'"{v}"' for v in fields) + "\n" * (1 + (i % 50 == 0)))
+    folders = [os.path.join(scratch_dir, name) for name in orders]
+    want = [tuple(r) for folder in folders for r in S.read_article_csv(spark, folder, scratch_dir).collect()]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        got = [tuple(r) for r in S.read_large_article_csv(spark, folders, scratch_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(want) == 800
+    ok, message = same_multiset(got, want)
+    assert ok, message
