@@ -13,6 +13,7 @@ only the vocabulary and model parameters reach the driver.
 from __future__ import annotations
 
 import hashlib
+import inspect
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -142,18 +143,20 @@ def corpus_fingerprint(*tables: DataFrame) -> str:
     return hashlib.sha256("/".join(parts).encode()).hexdigest()[:32]
 
 
-def saved_topic_model(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exceptions: DataFrame, models_dir: str) -> TopicModel:
-    """The topic model of this very corpus and lexicon from ``models_dir``; it is fitted
-    and saved there first if there is none.
+def saved_topic_model(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exceptions: DataFrame, models_dir: str, **settings) -> TopicModel:
+    """The topic model of this very corpus, lexicon and ``settings`` of :func:`fit_lda`
+    from ``models_dir``; it is fitted and saved there first if there is none.
 
     The vocabulary is written last, so a model whose saving was cut short is never used.
     """
     spark = docs.sparkSession
-    path = f"{models_dir}/{corpus_fingerprint(docs, stop_words, lemmas, exceptions)}"
+    defaults = {name: p.default for name, p in inspect.signature(fit_lda).parameters.items() if p.default is not p.empty}
+    fit = "-".join(f"{name}={value}" for name, value in (defaults | settings).items())
+    path = f"{models_dir}/{corpus_fingerprint(docs, stop_words, lemmas, exceptions)}/{fit}"
     try:
         words = spark.read.parquet(f"{path}/vocabulary").orderBy("idx").collect()
     except AnalysisException:
-        tm = fit_lda(docs, stop_words, lemmas, exceptions)
+        tm = fit_lda(docs, stop_words, lemmas, exceptions, **settings)
         tm.model.write().overwrite().save(f"{path}/model")
         rows = spark.createDataFrame(list(enumerate(tm.vocabulary)), "idx int, token string")
         rows.write.mode("overwrite").parquet(f"{path}/vocabulary")

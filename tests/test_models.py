@@ -83,3 +83,10 @@ def test_document_topics_follow_planted_vocabularies(spark, lexicon, scratch_dir
         weights = [r["weight"] for r in fitted if r["path"] == path]
         assert len(weights) == GROUPS and abs(sum(weights) - 1) < 1e-6
     assert {r["weight"] for r in fitted if r["path"] == "corpus/empty.pdf"} == {0.2}
+
+
+def test_saved_topic_model_is_fitted_anew_for_other_settings(spark, lexicon, scratch_dir):
+    docs, _ = planted_docs(spark)
+    for k in (2, 3, 2):
+        assert M.saved_topic_model(docs, *lexicon, scratch_dir, k=k, passes=2, restarts=1).model.vocabSize() > 0
+        assert M.saved_topic_model(docs, *lexicon, scratch_dir, k=k, passes=2, restarts=1).model.topicsMatrix().numCols == k
