@@ -179,6 +179,9 @@ def related_documents(docs: DataFrame, stop_words: DataFrame, n: int = 5, max_fe
 
 # --------------------------------------------------------------------------- k-means
 
+#: Far more than rounding moves a mean of unit vectors, far less than one more document does.
+ROUNDING = 1e-10
+
 
 @dataclass
 class ClusterModel:
@@ -208,6 +211,9 @@ def tfidf_vectors(docs: DataFrame, stop_words: DataFrame, max_features: int = 10
 def fit_kmeans(docs: DataFrame, stop_words: DataFrame, k: int = 5, starts: int = 10, seed: int = 42, max_iter: int = 300) -> ClusterModel:
     """Best of ``starts`` seeded k-means fits by training cost, run to convergence.
 
+    A fit has converged when no centre moves by more than rounding does. Partial sums come
+    from the executors in any order, so centres that stay in place still differ in their last digits.
+
     Clusters are renumbered by their first document in path order. Fits that leave a
     cluster empty are only used when every fit does.
     """
@@ -215,7 +221,7 @@ def fit_kmeans(docs: DataFrame, stop_words: DataFrame, k: int = 5, starts: int =
     features = features.persist()
     best = None
     for i in range(starts):
-        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="raw_cluster")
+        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=ROUNDING, featuresCol="features", predictionCol="raw_cluster")
         model = km.fit(features)
         sizes = model.summary.clusterSizes
         full = sum(1 for s in sizes if s > 0) == k

@@ -52,6 +52,12 @@ def test_kmeans_recovers_planted_groups(spark, lexicon):
         assert r["term"][0] == "abcde"[truth[members[0]]]
 
 
+def test_kmeans_converges_when_centres_move_by_rounding_only(spark, lexicon):
+    docs, _ = planted_docs(spark, per_group=3)
+    model = M.fit_kmeans(docs, lexicon[0], starts=1).model
+    assert 1e-15 < model.getTol() < 1e-9
+
+
 def test_lda_topics_come_from_single_vocabularies(spark, lexicon):
     docs, _ = planted_docs(spark, per_group=10, words_per_doc=80)
     out = M.lda_topics(docs, *lexicon, keep_n=100_000).collect()
