@@ -5,7 +5,8 @@ sub-keys on either side give m * m table keys for the minhash work of 2 * m. Doc
 share a table key are candidates. In each table a document is compared with the key's hub
 first, so a group of copies costs one comparison for each member instead of one for each
 pair. Later rounds take new hubs, one for each group of linked documents and more in every round, until no
-key holds two groups that have not been compared.
+key holds two groups whose hubs have not been compared. At last every other pair that shares a
+key but lies in two groups is compared as well, since two groups may be linked by any members.
 
 A bitmap of each document's shingles bounds how many two documents can share. Only pairs
 that the bound leaves open are compared on their texts, so this loses no link.
@@ -147,6 +148,18 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def pairs_between_groups(members: DataFrame, groups: DataFrame, tried: DataFrame, ids: DataFrame, work: Workspace, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that share a table key, may be alike and were not tried yet."""
+    placed = members.join(groups.select("doc_id", "component"), "doc_id")
+    mixed_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    a = work.save(placed.join(mixed_keys, "key").join(ids, "doc_id"), "between")
+    b = a.select("key", *[F.col(c).alias(f"other_{c}") for c in a.columns if c != "key"])
+    alike = may_be_alike(*ids.columns[1:], *[f"other_{c}" for c in ids.columns[1:]], percent)
+    pairs = a.join(b, "key").where((F.col("component") < F.col("other_component")) & alike)
+    ordered = pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+    return ordered.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+
+
 def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, collection: int = 9, minhashes: int = 3) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
@@ -157,9 +170,8 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, coll
     an id are left out, and repeated rows give one row. Other columns are ignored.
 
     Each side of a table key is ``minhashes`` minhashes, and there are ``collection`` ** 2
-    tables, so a pair just alike enough is missed by all tables with a chance below 1 %. In a
-    table key, a text is compared with one text of every other group of linked texts; so a text whose only
-    link leads to another member of a group has to meet that one as a hub of some key they share.
+    tables, so a pair just alike enough is missed by all tables with a chance below 1 %. Texts
+    that share a table key end up in one group, or have been compared with each other.
     """
     work = Workspace(documents.sparkSession)
     documents = one_row_per_id(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")))
@@ -168,7 +180,7 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, coll
     distinct = signed.join(classes, ["content", "doc_id"], "left_semi")
     keys = table_keys(distinct)
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key")
-    members = work.save(keys.join(shared, "key"), "members")
+    members = all_members = work.save(keys.join(shared, "key"), "members")
     wanted = members.select("doc_id").distinct()
     texts = work.save(documents.join(wanted, "doc_id", "left_semi"), "texts")
     set_bits = F.aggregate("bits", F.lit(0), lambda n, word: n + F.bit_count(word))
@@ -204,6 +216,12 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, coll
             known = components.join(degrees, "id").withColumnRenamed("id", "doc_id")
             groups = work.save(ids.join(known, "doc_id", "left").select(*ids.columns, F.coalesce("component", "doc_id").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")), f"groups-{step}")
         step += 1
+    if tried is not None:
+        found = work.save(verified(work.save(pairs_between_groups(all_members, groups, tried, ids, work, percent), "pairs-between"), texts, width, percent), "links-between")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            components = connected_components(links, work, "components").withColumnRenamed("id", "doc_id")
+            groups = ids.select("doc_id").join(components, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
     representative = classes.select("content", F.col("doc_id").alias("first")).join(groups.select(F.col("doc_id").alias("first"), "component"), "first", "left")
     found = signed.join(representative, "content", "left").select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -45,6 +45,18 @@ def family():
     return texts
 
 
+def star():
+    """Almost equal texts, and for each of them one that is just alike enough to it and to no other."""
+    near, far = [], []
+    for i in range(20):
+        words = [f"word{n}" for n in range(401)]
+        words[360], words[380] = f"own{i}", f"also{i}"
+        near.append(" ".join(words))
+        words[8:350:16] = [f"new{i}x{n}" for n in range(22)]
+        far.append(" ".join(words))
+    return near + far
+
+
 def test_bitmaps_rule_out_no_similar_pair(spark):
     numbers, rows = np.random.default_rng(2), []
     for size in (1, 5, 40, 300, 5000):
@@ -58,7 +70,7 @@ def test_bitmaps_rule_out_no_similar_pair(spark):
     assert not any(r["open"] for r in open_pairs if r["far"] and r["size"] <= 300)
 
 
-@pytest.mark.parametrize("texts", [corpus(), family()], ids=["corpus", "family"])
+@pytest.mark.parametrize("texts", [corpus(), family(), star()], ids=["corpus", "family", "star"])
 def test_groups_equal_all_pairs(spark, texts):
     sets = []
     for text in texts:
