@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from contentlake.functions.dates import parse_instant_utc
 from contentlake.functions.strings import fill_na_tokens
+from contentlake.llm.storage import use_small_batches
 from contentlake.operators.html import page_metadata_columns
 from contentlake.operators.ranking import first_per_group, top_k
 from contentlake.operators.stats import share_within
@@ -114,7 +115,11 @@ def select_articles(articles: DataFrame, category: str = "general", country: str
 
 
 def page_metadata(page_fetches: DataFrame) -> DataFrame:
-    """Lead text, author and publication text of every fetch, with fetch fallbacks."""
+    """Lead text, author and publication text of every fetch, with fetch fallbacks.
+
+    Pages reach the parser in small batches, so its memory does not grow with their number.
+    """
+    use_small_batches(page_fetches.sparkSession)
     meta = page_metadata_columns(F.col("status"), F.col("error"), F.col("html"))
     return page_fetches.select("fetch_id", "url", "fetched_at", "status", meta.alias("m")).select(
         "fetch_id", "url", "fetched_at", "status", "m.content", "m.author", "m.published_date"

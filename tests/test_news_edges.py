@@ -3,7 +3,10 @@
 import datetime as dt
 import json
 
+import pandas as pd
+from pyspark.sql import functions as F
 
+from contentlake.operators import html
 from contentlake.plans import news as N
 from contentlake.session import accept_repeated_keys
 
@@ -114,3 +117,21 @@ def test_repeated_json_keys_keep_the_articles(spark):
     accept_repeated_keys(spark)
     body = '{"status": "ok", "status": "ok", "articles": [{"title": "a", "title": "b", "url": "u"}]}'
     assert [r["title"] for r in N.feed_articles(feeds(spark, [body])).collect()] == ["b"]
+
+
+def test_page_parser_gets_pages_in_small_batches(spark, monkeypatch):
+    def batch_sizes(max_paragraphs):
+        @F.pandas_udf(html.PAGE_METADATA_TYPE)
+        def parse(pages: pd.Series) -> pd.DataFrame:
+            size = str(pages.str.len().sum())
+            return pd.DataFrame({"content": [size] * len(pages), "author": "", "published_date": ""})
+
+        return parse
+
+    monkeypatch.setattr(html, "page_metadata_udf", batch_sizes)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    fetches = spark.range(3000, numPartitions=1).selectExpr(
+        "id AS fetch_id", "string(id) AS url", "timestamp_seconds(id) AS fetched_at", "200 AS status", "string(NULL) AS error", "repeat('x', 10000) AS html"
+    )
+    sizes = [int(r["content"]) for r in N.page_metadata(fetches).select("content").collect()]
+    assert len(sizes) == 3000 and max(sizes) < 10_000_000
