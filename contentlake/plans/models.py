@@ -6,7 +6,7 @@
   best of ten seeded starts by within-cluster sum of squares.
 
 Feature vectors are built in the JVM (``CountVectorizerModel`` from a known vocabulary,
-an element-wise idf scaling and an L2 normaliser), cached for the iterative fits, and
+an element-wise idf scaling and an L2 normaliser), saved once for the iterative fits, and
 only the vocabulary and model parameters reach the driver.
 """
 
@@ -15,7 +15,9 @@ from __future__ import annotations
 import hashlib
 import inspect
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.ml.clustering import KMeans, KMeansModel, LDA, LDAModel, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -26,7 +28,18 @@ from pyspark.sql import functions as F
 
 from contentlake.operators.similarity import nearest_by_cosine
 from contentlake.plans import corpus as C
-from contentlake.session import bounded_broadcast
+from contentlake.session import bounded_broadcast, new_job_folder
+
+
+def saved_vectors(features: DataFrame) -> DataFrame:
+    """``features``, written to the shared folder and read back.
+
+    A fit reads its vectors dozens of times. Those of a cached plan stay in as many partitions
+    as its last shuffle had, often hundreds of tiny ones; a table is read in few, sized by their bytes.
+    """
+    path = new_job_folder(features.sparkSession, "vectors")
+    features.write.parquet(path)
+    return features.sparkSession.read.schema(features.schema).parquet(path)
 
 
 # ------------------------------------------------------------------------------- LDA
@@ -217,19 +230,20 @@ def fit_kmeans(docs: DataFrame, stop_words: DataFrame, k: int = 5, starts: int =
     Clusters are renumbered by their first document in path order. Fits that leave a
     cluster empty are only used when every fit does.
     """
-    features, vocab = tfidf_vectors(docs, stop_words)
-    features = features.persist()
-    best = None
-    for i in range(starts):
+    vectors, vocab = tfidf_vectors(docs, stop_words)
+    features = saved_vectors(vectors).persist()
+
+    def fit(i: int) -> tuple[tuple[bool, float, int], KMeansModel]:
         km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=ROUNDING, featuresCol="features", predictionCol="raw_cluster")
         model = km.fit(features)
-        sizes = model.summary.clusterSizes
-        full = sum(1 for s in sizes if s > 0) == k
-        key = (not full, model.summary.trainingCost)
-        if best is None or key < best[0]:
-            best = (key, model)
+        full = sum(1 for s in model.summary.clusterSizes if s > 0) == k
+        return (not full, model.summary.trainingCost, i), model
+
+    # The steps of one fit are short jobs, one after another; fits side by side fill the cluster.
+    with ThreadPool(starts) as pool:
+        fits = pool.map(inheritable_thread_target(features.sparkSession)(fit), range(starts))
+    model = min(fits, key=lambda f: f[0])[1]
     features.unpersist()
-    model = best[1]
     assigned = model.transform(features).select("path", "raw_cluster")
     firsts = assigned.groupBy("raw_cluster").agg(F.min("path").alias("first_path"))
     order = firsts.select("raw_cluster", (F.row_number().over(Window.orderBy("first_path")) - 1).cast("int").alias("cluster"))

@@ -58,6 +58,12 @@ def test_kmeans_converges_when_centres_move_by_rounding_only(spark, lexicon):
     assert 1e-15 < model.getTol() < 1e-9
 
 
+def test_kmeans_reads_vectors_in_few_partitions(spark, lexicon):
+    docs, _ = planted_docs(spark, per_group=3)
+    fit = M.fit_kmeans(docs.repartition(60, "path"), lexicon[0], starts=2)
+    assert fit.features.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_lda_topics_come_from_single_vocabularies(spark, lexicon):
     docs, _ = planted_docs(spark, per_group=10, words_per_doc=80)
     out = M.lda_topics(docs, *lexicon, keep_n=100_000).collect()
