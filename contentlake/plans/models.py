@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+from collections.abc import Callable
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
@@ -23,7 +24,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel, LDA, LDAModel, LocalLDAMo
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contentlake.operators.similarity import nearest_by_cosine
@@ -42,6 +43,12 @@ def saved_vectors(features: DataFrame) -> DataFrame:
     return features.sparkSession.read.schema(features.schema).parquet(path)
 
 
+def side_by_side(spark: SparkSession, fit: Callable[[int], tuple], n: int) -> list[tuple]:
+    """``fit(0)`` to ``fit(n - 1)``. Each is a row of short jobs, so together they fill the cluster."""
+    with ThreadPool(n) as pool:
+        return pool.map(inheritable_thread_target(spark)(fit), range(n))
+
+
 # ------------------------------------------------------------------------------- LDA
 
 
@@ -90,10 +97,10 @@ def fit_lda(
     ``restarts`` seeded fits (``seed``, ``seed + 1``, ...) are made and the one with the
     highest training log-likelihood is kept.
     """
-    features, vocab = lda_features(docs, stop_words, lemmas, exceptions, keep_n)
-    features = features.persist()
-    best = None
-    for i in range(max(restarts, 1)):
+    vectors, vocab = lda_features(docs, stop_words, lemmas, exceptions, keep_n)
+    features = saved_vectors(vectors).persist()
+
+    def fit(i: int) -> tuple[float, int, LDAModel]:
         lda = LDA(
             k=k,
             maxIter=passes,
@@ -105,11 +112,11 @@ def fit_lda(
             featuresCol="features",
         )
         model = lda.fit(features)
-        score = model.logLikelihood(features)
-        if best is None or score > best[0]:
-            best = (score, model)
+        return model.logLikelihood(features), -i, model
+
+    model = max(side_by_side(features.sparkSession, fit, max(restarts, 1)), key=lambda f: f[:2])[2]
     features.unpersist()
-    return TopicModel(best[1], vocab, features)
+    return TopicModel(model, vocab, features)
 
 
 def lda_topics(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame, exceptions: DataFrame, terms: int = 10, **kw) -> DataFrame:
@@ -239,10 +246,7 @@ def fit_kmeans(docs: DataFrame, stop_words: DataFrame, k: int = 5, starts: int =
         full = sum(1 for s in model.summary.clusterSizes if s > 0) == k
         return (not full, model.summary.trainingCost, i), model
 
-    # The steps of one fit are short jobs, one after another; fits side by side fill the cluster.
-    with ThreadPool(starts) as pool:
-        fits = pool.map(inheritable_thread_target(features.sparkSession)(fit), range(starts))
-    model = min(fits, key=lambda f: f[0])[1]
+    model = min(side_by_side(features.sparkSession, fit, starts), key=lambda f: f[0])[1]
     features.unpersist()
     assigned = model.transform(features).select("path", "raw_cluster")
     firsts = assigned.groupBy("raw_cluster").agg(F.min("path").alias("first_path"))

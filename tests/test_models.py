@@ -82,6 +82,12 @@ def test_lda_topics_come_from_single_vocabularies(spark, lexicon):
     assert covered == set("abcde")
 
 
+def test_topic_fit_reads_vectors_in_few_partitions(spark, lexicon):
+    docs, _ = planted_docs(spark, per_group=3)
+    fit = M.fit_lda(docs.repartition(60, "path"), *lexicon, passes=1, restarts=2)
+    assert fit.features.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_document_topics_follow_planted_vocabularies(spark, lexicon, scratch_dir):
     docs, truth = planted_docs(spark)
     docs = docs.unionByName(spark.createDataFrame([("corpus/empty.pdf", "the")], "path string, text string"))
