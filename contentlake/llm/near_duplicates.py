@@ -5,8 +5,11 @@ sub-keys on either side give m * m table keys for the minhash work of 2 * m. Doc
 share a table key are candidates. In each table a document is compared with the key's hub
 first, so a group of copies costs one comparison for each member instead of one for each
 pair. Later rounds take new hubs, one for each group of linked documents and more in every round, until no
-key holds two groups whose hubs have not been compared. At last every other pair that shares a
-key but lies in two groups is compared as well, since two groups may be linked by any members.
+key holds two groups whose hubs have not been compared.
+
+Hubs and minhashes find most links cheaply, but may miss some. The last step misses none: of two
+sets that are alike enough, each has a shingle of the other among its few rarest ones, as many as
+it may lack plus one. So every pair of texts from two groups that shares such a shingle is compared.
 
 A bitmap of each document's shingles bounds how many two documents can share. Only pairs
 that the bound leaves open are compared on their texts, so this loses no link.
@@ -18,17 +21,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlake.llm.components import connected_components
-from contentlake.llm.samples import one_row_per_id
+from contentlake.llm.samples import one_row_per_id, sample_ids, with_texts
 from contentlake.llm.storage import Workspace
 from contentlake.llm.texthash import PrefixHash, mixed
 from contentlake.operators.ranking import top_n_per_group
+from contentlake.session import bounded_broadcast
 
 CHUNK_BYTES = 1_000_000
 BITMAP_WORDS = 16
+SAMPLE_DOCUMENTS, FREQUENT_SHINGLES = 4_000, 200_000
 SECOND = np.uint64(0xA0761D6478BD642F)
 
 
@@ -92,11 +97,40 @@ def may_be_alike(size: str, spare: str, bits: str, other_size: str, other_spare:
     return (100 + percent) * (shared_bits + F.least(spare, other_spare)) >= percent * (F.col(size) + F.col(other_size))
 
 
-def signatures(documents: DataFrame, width: int, collection: int, minhashes: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``content`` (a hash of the whole set), two arrays of sub-keys and ``bits``.
+def frequent_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of shingles that several documents of a bounded sample have, and how many have them."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch.column(0).to_pylist()):
+                found = np.concatenate([shingle_set(words, width) for words in word_hashes(part)])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
+
+    sample = with_texts(documents, sample_ids(documents.select("doc_id"), SAMPLE_DOCUMENTS)).select("text")
+    shared = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where("count > 1")
+    top = shared.orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES).collect()
+    hashes, counts = np.array([(0, 0), *top], np.int64).T.copy()
+    order = np.argsort(hashes.view(np.uint64))
+    return hashes.view(np.uint64)[order], counts[order]
+
+
+def rarest(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, one more than a set ``percent`` % alike may lack.
 
-    A document without words has null content, keys and bits.
+    Two sets so much alike always share one of them. That holds for any order that all sets
+    follow, so the counts may be estimates; the better they are, the fewer unlike sets meet.
     """
+    at = np.searchsorted(frequent, shingles).clip(max=len(frequent) - 1)
+    order = np.argsort(np.where(frequent[at] == shingles, counts[at], 0), kind="stable")
+    return shingles[order[: len(shingles) * (100 - percent) // 100 + 1]]
+
+
+def signatures(documents: DataFrame, width: int, percent: int, collection: int, minhashes: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``content`` (a hash of the whole set), two arrays of sub-keys, ``bits`` and the ``rare`` shingles.
+
+    A document without words has null content, keys, bits and rare shingles.
+    """
+    frequent, counts = frequent_shingles(documents, width)
     seeds = np.random.default_rng(11).integers(0, 2**63, (2 * collection, minhashes), dtype=np.uint64) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,15 +142,15 @@ def signatures(documents: DataFrame, width: int, collection: int, minhashes: int
                     if len(own):
                         keys = sub_keys(own, seeds).view(np.int64)
                         content = [int(x) for x in np.array([mixed(own).sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(own * SECOND))]).view(np.int64)]
-                        rows.append((next(ids), len(own), content, keys[:collection], keys[collection:], bitmap(own)))
+                        rows.append((next(ids), len(own), content, keys[:collection], keys[collection:], bitmap(own), rarest(own, frequent, counts, percent).view(np.int64)))
                     else:
-                        rows.append((next(ids), 0, None, None, None, None))
-            columns = zip(*rows) if rows else [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "n_shingles", "content", "left", "right", "bits"])
+                        rows.append((next(ids), 0, None, None, None, None, None))
+            columns = zip(*rows) if rows else [()] * 7
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "n_shingles", "content", "left", "right", "bits", "rare"])
 
     many = pa.list_(pa.int64())
-    kinds = [pa.int64(), pa.int64(), many, many, many, many]
-    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, content array<long>, left array<long>, right array<long>, bits array<long>")
+    kinds = [pa.int64(), pa.int64(), many, many, many, many, many]
+    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, content array<long>, left array<long>, right array<long>, bits array<long>, rare array<long>")
 
 
 def table_keys(signed: DataFrame) -> DataFrame:
@@ -148,16 +182,19 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
-def pairs_between_groups(members: DataFrame, groups: DataFrame, tried: DataFrame, ids: DataFrame, work: Workspace, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that share a table key, may be alike and were not tried yet."""
-    placed = members.join(groups.select("doc_id", "component"), "doc_id")
-    mixed_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    a = work.save(placed.join(mixed_keys, "key").join(ids, "doc_id"), "between")
+def pairs_between_groups(distinct: DataFrame, groups: DataFrame, tried: DataFrame | None, ids: DataFrame, work: Workspace, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that share a rare shingle, may be alike and were not tried yet."""
+    moved = groups.where("component <> doc_id").select("doc_id", "component")
+    placed = distinct.select("doc_id", "rare").join(bounded_broadcast(moved), "doc_id", "left")
+    members = placed.select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode("rare").alias("key"))
+    same_key = Window.partitionBy("key")
+    mixed_keys = members.select("*", F.min("component").over(same_key).alias("low"), F.max("component").over(same_key).alias("high")).where("low < high")
+    a = work.save(mixed_keys.select("key", "doc_id", "component").join(ids, "doc_id"), "between")
     b = a.select("key", *[F.col(c).alias(f"other_{c}") for c in a.columns if c != "key"])
     alike = may_be_alike(*ids.columns[1:], *[f"other_{c}" for c in ids.columns[1:]], percent)
     pairs = a.join(b, "key").where((F.col("component") < F.col("other_component")) & alike)
     ordered = pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
-    return ordered.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    return ordered if tried is None else ordered.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
 
 
 def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, collection: int = 9, minhashes: int = 3) -> DataFrame:
@@ -170,21 +207,21 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, coll
     an id are left out, and repeated rows give one row. Other columns are ignored.
 
     Each side of a table key is ``minhashes`` minhashes, and there are ``collection`` ** 2
-    tables, so a pair just alike enough is missed by all tables with a chance below 1 %. Texts
-    that share a table key end up in one group, or have been compared with each other.
+    tables. They decide how many links are found early; all others are found at the end.
     """
     work = Workspace(documents.sparkSession)
     documents = one_row_per_id(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")))
-    signed = work.save(signatures(documents, width, collection, minhashes), "signatures")
+    signed = work.save(signatures(documents, width, percent, collection, minhashes), "signatures")
     classes = signed.where("content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
     distinct = signed.join(classes, ["content", "doc_id"], "left_semi")
-    keys = table_keys(distinct)
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key")
-    members = all_members = work.save(keys.join(shared, "key"), "members")
+    same_key = Window.partitionBy("key")
+    keys = table_keys(distinct).select("*", F.min("doc_id").over(same_key).alias("first"), F.max("doc_id").over(same_key).alias("last"))
+    members = work.save(keys.where("first < last").select("key", "doc_id"), "members")
     wanted = members.select("doc_id").distinct()
     texts = work.save(documents.join(wanted, "doc_id", "left_semi"), "texts")
     set_bits = F.aggregate("bits", F.lit(0), lambda n, word: n + F.bit_count(word))
-    ids = work.save(signed.join(wanted, "doc_id", "left_semi").select("doc_id", "n_shingles", (F.col("n_shingles") - set_bits).alias("spare"), "bits"), "ids")
+    all_ids = distinct.select("doc_id", "n_shingles", (F.col("n_shingles") - set_bits).alias("spare"), "bits")
+    ids = work.save(all_ids.join(wanted, "doc_id", "left_semi"), "ids")
     links, groups = None, ids.withColumns({"component": F.col("doc_id"), "degree": F.lit(0).cast("long")})
     tried, step, hubs_per_key = None, 0, 1
     while True:
@@ -216,12 +253,15 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, coll
             known = components.join(degrees, "id").withColumnRenamed("id", "doc_id")
             groups = work.save(ids.join(known, "doc_id", "left").select(*ids.columns, F.coalesce("component", "doc_id").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")), f"groups-{step}")
         step += 1
-    if tried is not None:
-        found = work.save(verified(work.save(pairs_between_groups(all_members, groups, tried, ids, work, percent), "pairs-between"), texts, width, percent), "links-between")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            components = connected_components(links, work, "components").withColumnRenamed("id", "doc_id")
-            groups = ids.select("doc_id").join(components, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
+    for name in ("texts", "members", f"grouped-{step}"):
+        work.drop(name)
+    pairs = work.save(pairs_between_groups(distinct, groups, tried, all_ids, work, percent), "pairs-between")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = work.save(documents.join(bounded_broadcast(compared), "doc_id", "left_semi"), "texts-between")
+    found = work.save(verified(pairs, texts, width, percent), "links-between")
+    if not found.isEmpty():
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links, work, "components").withColumnRenamed("id", "doc_id")
     representative = classes.select("content", F.col("doc_id").alias("first")).join(groups.select(F.col("doc_id").alias("first"), "component"), "first", "left")
     found = signed.join(representative, "content", "left").select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -87,6 +87,27 @@ def test_groups_equal_all_pairs(spark, texts):
     assert len(got) == len(texts)
 
 
+def test_pairs_without_a_common_table_key_are_linked(spark):
+    """With one table of many minhashes, hardly any pair 80 to 85 % alike shares its key."""
+    texts = []
+    for _ in range(40):
+        words = sentence(200).split(" ")
+        texts += [" ".join(words), " ".join([*words[:180], *sentence(20).split(" ")])]
+    got = near_duplicates.link_documents(table(spark, texts), width=2, collection=1, minhashes=20).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(80)}
+
+
+def test_sets_just_alike_enough_share_a_rare_shingle():
+    numbers, known = np.random.default_rng(5), np.arange(1, 4000, 3, dtype=np.uint64)
+    counts = numbers.integers(1, 50, len(known))
+    for size in [*range(1, 30), 100, 333]:
+        for _ in range(20):
+            both = numbers.choice(4000, 2 * size, replace=False).astype(np.uint64)
+            common = next(c for c in range(size + 1) if 100 * c >= 80 * (2 * size - c))
+            a, b = np.sort(both[:size]), np.sort(both[size - common : 2 * size - common])
+            assert np.intersect1d(*[near_duplicates.rarest(x, known, counts, 80) for x in (a, b)]).size
+
+
 def test_empty_table_has_no_groups(spark):
     empty = table(spark, ["a"]).limit(0)
     assert near_duplicates.link_documents(empty).count() == 0
