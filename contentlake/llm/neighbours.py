@@ -3,13 +3,14 @@
 Every unit vector is projected on random directions and kept as one bit per direction, with
 a correction scalar: how well the bits represent the projection. A query's inner product
 with a vector is estimated from packed bits alone, with an error bound. Vectors are encoded
-once, and only their codes meet the queries. Full vectors are fetched for those whose bound
-reaches a query's nearest, and compared exactly.
+once, and only their codes meet the queries, twice: first to find how near a query's nearest are
+at least, among all vectors, then to pick those whose bound reaches that. Only these are
+fetched in full and compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -83,18 +84,29 @@ def encoded(vectors: DataFrame, seed: int) -> DataFrame:
     return vectors.select("vec_id", "embedding").mapInArrow(encode_batches, "vec_id long, code binary, scalar double, error double")
 
 
-def admitted(queries: pd.DataFrame, coded: pd.DataFrame, k: int, bound: float, seed: int) -> pd.DataFrame:
-    """Vectors whose highest likely inner product reaches the ``k``-th best of the lowest likely ones."""
+def likely_ranges(queries: pd.DataFrame, coded: pd.DataFrame, bound: float, seed: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each query its place, the ids of all other vectors, and the lowest and highest likely inner products with them."""
     ids, errors = coded["vec_id"].to_numpy(), bound * coded["error"].to_numpy()
     codes = np.frombuffer(b"".join(coded["code"]), np.uint64).reshape(len(coded), -1)
     directions = random_directions(len(queries["embedding"].iloc[0]), seed)
-    found = []
-    for own, query in zip(queries["vec_id"], queries["embedding"]):
+    for i, (own, query) in enumerate(zip(queries["vec_id"], queries["embedding"])):
         about = estimates(query / np.linalg.norm(query), codes, coded["scalar"].to_numpy(), directions)
-        low, high, others = about - errors, about + errors, ids != own
-        if others.sum() > k:
-            others &= high >= np.partition(low[others], -k)[-k]
-        found.append(pd.DataFrame({"query_id": own, "vec_id": ids[others], "low": low[others], "high": high[others]}))
+        others = ids != own
+        yield i, ids[others], (about - errors)[others], (about + errors)[others]
+
+
+def lowest_likely(queries: pd.DataFrame, coded: pd.DataFrame, k: int, bound: float, seed: int) -> pd.DataFrame:
+    """The ``k`` largest of the lowest likely inner products of each query, as one list."""
+    best = [low if len(low) <= k else np.partition(low, -k)[-k:] for _, _, low, _ in likely_ranges(queries, coded, bound, seed)]
+    return pd.DataFrame({"query_id": queries["vec_id"].to_numpy(), "lows": best})
+
+
+def admitted(queries: pd.DataFrame, coded: pd.DataFrame, bound: float, seed: int) -> pd.DataFrame:
+    """Vectors whose highest likely inner product reaches the query's ``floor``."""
+    floors, found = queries["floor"].to_numpy(), []
+    for i, ids, _, high in likely_ranges(queries, coded, bound, seed):
+        near = ids[high >= floors[i]]
+        found.append(pd.DataFrame({"query_id": queries["vec_id"].iloc[i], "vec_id": near}))
     return pd.concat(found)
 
 
@@ -129,17 +141,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, bound
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
-    def search(own: pd.DataFrame, coded: pd.DataFrame) -> pd.DataFrame:
-        if own.empty or coded.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "low": [], "high": []})
-        return admitted(own, coded, k, bound, seed)
-
     keys = ["block", "query_block"]
-    left = asked.withColumns({"query_block": block(n_query_blocks), "block": every(n_blocks)}).groupBy(*keys)
     right = codes.withColumns({"block": block(n_blocks), "query_block": every(n_query_blocks)}).groupBy(*keys)
-    near = work.save(left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, low double, high double"), "near")
-    floors = top_n_per_group(near, ["query_id"], [F.desc("low"), F.col("vec_id")], k).groupBy("query_id").agg(F.min("low").alias("floor"), F.count("*").alias("n"))
-    pairs = near.join(floors, "query_id").where((F.col("n") < k) | (F.col("high") >= F.col("floor"))).select("query_id", "vec_id")
+
+    def meet(rows: DataFrame, search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+        """``search`` over every pair of a block of queries and a block of codes."""
+        names = [c.split()[0] for c in schema.split(", ")]
+
+        def search_blocks(own: pd.DataFrame, coded: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({c: [] for c in names}) if own.empty or coded.empty else search(own, coded)
+
+        left = rows.withColumns({"query_block": block(n_query_blocks), "block": every(n_blocks)}).groupBy(*keys)
+        return left.cogroup(right).applyInPandas(search_blocks, schema)
+
+    lows = meet(asked, lambda own, coded: lowest_likely(own, coded, k, bound, seed), "query_id long, lows array<double>")
+    best_lows = F.slice(F.sort_array(F.flatten(F.collect_list("lows")), asc=False), 1, k)
+    # With fewer than k others, all of them are near.
+    floor = F.when(F.size("lows") == k, F.element_at("lows", -1)).otherwise(F.lit(float("-inf")))
+    floors = lows.groupBy(F.col("query_id").alias("vec_id")).agg(best_lows.alias("lows")).select("vec_id", floor.alias("floor"))
+    bounded = work.save(asked.join(floors, "vec_id"), "floors")
+    pairs = work.save(meet(bounded, lambda own, coded: admitted(own, coded, bound, seed), "query_id long, vec_id long"), "near")
     with_query = pairs.join(asked.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")), "query_id")
     lengths = F.sqrt(inner_product("query", "query")) * F.sqrt(inner_product("embedding", "embedding"))
     scored = with_query.join(stored, "vec_id").select("query_id", "vec_id", (inner_product("query", "embedding") / lengths).alias("score"))

@@ -117,3 +117,18 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert got["query_id"].nunique() == 100 and hits >= 0.9 * 500
     assert got[got["query_id"] == 9].sort_values("rank")["vec_id"].tolist()[:4] == [10, 11, 12, 13]
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_more_blocks_bring_no_more_candidates(spark, monkeypatch):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).standard_normal((600, 16)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    counts, save = [], neighbours.Workspace.save
+
+    def counted(work, df, name):
+        saved = save(work, df, name)
+        counts.extend([saved.count()] if name == "near" else [])
+        return saved
+
+    monkeypatch.setattr(neighbours.Workspace, "save", counted)
+    found = [neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0"), block_rows=n).orderBy("query_id", "rank").collect() for n in (1000, 60)]
+    assert found[0] == found[1] and counts[0] == counts[1] >= 60
