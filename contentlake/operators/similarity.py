@@ -44,6 +44,8 @@ def nearest_by_cosine(weights: DataFrame, dimensions: int, n: int = 5, block_row
             found += [(name, ids[i], float(row[i])) for i in top if row[i] > 0]
         return pd.DataFrame(found, columns=["id", "other", "similarity"])
 
-    near = queries.unionByName(answers).groupBy("a", "b").applyInPandas(best, "id string, other string, similarity double")
+    # As many partitions as pairs of blocks: a task then sorts a few pairs, however many documents there are.
+    met = queries.unionByName(answers).repartition(blocks * blocks, "a", "b")
+    near = met.groupBy("a", "b").applyInPandas(best, "id string, other string, similarity double")
     ranked = top_n_per_group(near, ["id"], [F.col("similarity").desc(), F.col("other").asc()], n, "rank")
     return ranked.select("id", "rank", "other", "similarity")

@@ -192,7 +192,7 @@ def saved_topic_model(docs: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
 def related_documents(docs: DataFrame, stop_words: DataFrame, n: int = 5, max_features: int = 1000) -> DataFrame:
     """The ``n`` most similar other documents of each document, by the cosine of their
     TF-IDF weights. Every document is compared with all others."""
-    weights = C.tfidf_weights(docs, stop_words, max_features).select(F.col("path").alias("id"), "idx", "weight")
+    weights = saved_vectors(C.tfidf_weights(docs, stop_words, max_features).select(F.col("path").alias("id"), "idx", "weight"))
     near = nearest_by_cosine(weights, max_features, n)
     return near.select(F.col("id").alias("path"), F.col("rank").cast("int"), F.col("other").alias("related_path"), "similarity")
 

@@ -1,5 +1,7 @@
 """Related documents equal a brute-force comparison, also when split into many blocks."""
 
+import re
+
 import numpy as np
 
 from contentlake.operators.similarity import nearest_by_cosine
@@ -27,6 +29,12 @@ def test_blocks_give_the_same_neighbours_as_brute_force(spark):
     assert all(np.allclose(got[k], want[k], atol=1e-9) for k in want)
 
 
+def test_every_pair_of_blocks_has_room_for_a_task_of_its_own(spark):
+    weights = spark.range(60).selectExpr("cast(id AS string) AS id", "0 AS idx", "1D AS weight")
+    plan = nearest_by_cosine(weights, 1, 2, block_rows=10)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(a#\d+, b#\d+, 36\)", plan)
+
+
 def test_related_documents_of_a_small_corpus(spark):
     docs = spark.createDataFrame(
         [("a", "red green blue"), ("b", "red green blue"), ("c", "red violet"), ("d", "the"), ("e", None)], "path string, text string"
