@@ -7,9 +7,9 @@ first, so a group of copies costs one comparison for each member instead of one
 pair. Later rounds take new hubs, one for each group of linked documents and more in every round, until no
 key holds two groups whose hubs have not been compared.
 
-Hubs and minhashes find most links cheaply, but may miss some. The last step misses none: of two
-sets that are alike enough, each has a shingle of the other among its few rarest ones, as many as
-it may lack plus one. So every pair of texts from two groups that shares such a shingle is compared.
+Hubs and minhashes find most links cheaply, but may miss some. The last step misses none: two sets
+that are alike enough share some of their rarest shingles, and long texts share many of them. So every
+pair of texts from two groups that shares as many rare shingles as it must is compared.
 
 A bitmap of each document's shingles bounds how many two documents can share. Only pairs
 that the bound leaves open are compared on their texts, so this loses no link.
@@ -33,6 +33,7 @@ from contentlake.session import bounded_broadcast
 
 CHUNK_BYTES = 1_000_000
 BITMAP_WORDS = 16
+SHORT_SET = 256
 SAMPLE_DOCUMENTS, FREQUENT_SHINGLES = 4_000, 200_000
 SECOND = np.uint64(0xA0761D6478BD642F)
 
@@ -114,15 +115,20 @@ def frequent_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.
     return hashes.view(np.uint64)[order], counts[order]
 
 
+def least_shared(size: int, percent: int) -> int:
+    """How many of its rarest shingles a set of ``size`` shares with every set ``percent`` % alike and no smaller."""
+    return 1 + size * percent // 2000
+
+
 def rarest(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest shingles of a set, one more than a set ``percent`` % alike may lack.
+    """The rarest shingles of a set: as many as a set ``percent`` % alike may lack, and ``least_shared`` more.
 
-    Two sets so much alike always share one of them. That holds for any order that all sets
+    Two sets so much alike always share the ``least_shared`` of the smaller one. That holds for any order that all sets
     follow, so the counts may be estimates; the better they are, the fewer unlike sets meet.
     """
     at = np.searchsorted(frequent, shingles).clip(max=len(frequent) - 1)
     order = np.argsort(np.where(frequent[at] == shingles, counts[at], 0), kind="stable")
-    return shingles[order[: len(shingles) * (100 - percent) // 100 + 1]]
+    return shingles[order[: len(shingles) * (100 - percent) // 100 + least_shared(len(shingles), percent)]]
 
 
 def signatures(documents: DataFrame, width: int, percent: int, collection: int, minhashes: int) -> DataFrame:
@@ -183,17 +189,25 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 
 def pairs_between_groups(distinct: DataFrame, groups: DataFrame, tried: DataFrame | None, ids: DataFrame, work: Workspace, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that share a rare shingle, may be alike and were not tried yet."""
+    """Pairs (a, b) of different groups that share enough rare shingles, may be alike and were not tried yet.
+
+    Short sets need few common shingles, so their bitmaps are compared for every shared one. Longer
+    sets have many rows here; their bitmaps are compared once for each pair that shares enough.
+    """
     moved = groups.where("component <> doc_id").select("doc_id", "component")
     placed = distinct.select("doc_id", "rare").join(bounded_broadcast(moved), "doc_id", "left")
     members = placed.select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode("rare").alias("key"))
     same_key = Window.partitionBy("key")
     mixed_keys = members.select("*", F.min("component").over(same_key).alias("low"), F.max("component").over(same_key).alias("high")).where("low < high")
-    a = work.save(mixed_keys.select("key", "doc_id", "component").join(ids, "doc_id"), "between")
-    b = a.select("key", *[F.col(c).alias(f"other_{c}") for c in a.columns if c != "key"])
-    alike = may_be_alike(*ids.columns[1:], *[f"other_{c}" for c in ids.columns[1:]], percent)
-    pairs = a.join(b, "key").where((F.col("component") < F.col("other_component")) & alike)
-    ordered = pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+    short_bits = ids.withColumn("bits", F.when(F.col("n_shingles") < SHORT_SET, F.col("bits")))
+    sharing = work.save(mixed_keys.select("key", "doc_id", "component").join(short_bits, "doc_id"), "between")
+    alike = may_be_alike(*[f"{side}.{c}" for side in "xy" for c in ids.columns[1:]], percent)
+    smaller, larger = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
+    meeting = sharing.alias("x").join(sharing.alias("y"), F.expr("x.key = y.key AND x.component < y.component"))
+    possible = meeting.where((100 * smaller >= percent * larger) & F.coalesce(alike, F.lit(True)))
+    shared = possible.groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"), smaller.alias("size")).count()
+    enough = shared.where(F.col("count") >= F.expr(f"1 + size * {percent} div 2000")).select("a", "b")
+    ordered = enough.join(ids.alias("x"), F.expr("a = x.doc_id")).join(ids.alias("y"), F.expr("b = y.doc_id")).where(alike).select("a", "b")
     return ordered if tried is None else ordered.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
 
 
@@ -256,6 +270,7 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, coll
     for name in ("texts", "members", f"grouped-{step}"):
         work.drop(name)
     pairs = work.save(pairs_between_groups(distinct, groups, tried, all_ids, work, percent), "pairs-between")
+    work.drop("between")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = work.save(documents.join(bounded_broadcast(compared), "doc_id", "left_semi"), "texts-between")
     found = work.save(verified(pairs, texts, width, percent), "links-between")

@@ -2,9 +2,11 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from contentlake.llm import decontaminate, near_duplicates, repeats
 from contentlake.llm.components import connected_components
@@ -105,7 +107,29 @@ def test_sets_just_alike_enough_share_a_rare_shingle():
             both = numbers.choice(4000, 2 * size, replace=False).astype(np.uint64)
             common = next(c for c in range(size + 1) if 100 * c >= 80 * (2 * size - c))
             a, b = np.sort(both[:size]), np.sort(both[size - common : 2 * size - common])
-            assert np.intersect1d(*[near_duplicates.rarest(x, known, counts, 80) for x in (a, b)]).size
+            assert np.intersect1d(*[near_duplicates.rarest(x, known, counts, 80) for x in (a, b)]).size >= near_duplicates.least_shared(size, 80) >= 1
+
+
+def test_long_texts_with_one_common_passage_are_not_compared(spark, monkeypatch):
+    compared, verified = [], near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    texts = [" ".join([*(f"own{i}x{n}" for n in range(3000)), *(f"common{n}" for n in range(60))]) for i in range(20)]
+    assert all(r["kept"] for r in near_duplicates.link_documents(table(spark, texts), width=2).collect())
+    assert sum(compared) == 0
+
+
+def test_shuffle_files_of_a_saved_step_are_deleted(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    saved = Workspace(spark).save(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert saved.count() == 7
 
 
 def test_empty_table_has_no_groups(spark):
